@@ -10,11 +10,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ledgerline.operators import forecast as FC
 from ledgerline.operators import pacing as P
 from ledgerline.operators import reshape
 from ledgerline.operators.workdays import Period, calendar_parts, month_workdays as _month_workdays, period_for
 from ledgerline.operators.workdays import reporting_period as _reporting_period
-from ledgerline.session import prepare
+from ledgerline.session import checkpoint_root, prepare
 from ledgerline.sources import read_table
 
 DEFAULT_AS_OF = "2026-12-16"
@@ -142,3 +143,57 @@ def with_totals_row(spark: SparkSession, root: str) -> DataFrame:
     """The budget table with a totals row of its money columns."""
     prepare(spark)
     return reshape.with_totals_row(read_table(spark, root, "month_budget"), ["total_budget", "reputation_budget"])
+
+
+def model_dir(spark: SparkSession) -> str:
+    """Where the fitted revenue models are kept between runs."""
+    return f"{checkpoint_root(spark)}/pacing/models"
+
+
+def train_revenue_model(spark: SparkSession, root: str, as_of: str = DEFAULT_AS_OF, models: str | None = None) -> DataFrame:
+    """Fit each metric's revenue model on settled history and score it on the month before the reporting month.
+
+    The fitted models are saved under ``models`` (by default below the
+    checkpoint folder) for forecasting runs.
+    """
+    prepare(spark)
+    period = _period(spark, root, as_of)
+    p = period or Period(as_of, 0, int(as_of[:4]), int(as_of[5:7]), None)
+    hold_year, hold_month = p.previous
+    settled = P.settled_rows(_series(spark, root))
+    holdout_start = F.make_date(F.lit(hold_year), F.lit(hold_month), F.lit(1))
+    train = settled.where(F.col("day") < holdout_start)
+    holdout = settled.where(P.in_month(hold_year, hold_month))
+    target = models or model_dir(spark)
+    results = None
+    for metric in P.METRIC_COLUMNS:
+        model = FC.fit_revenue_model(train, metric)
+        model.save(target)
+        rows = train.where(F.col("metric") == metric).agg(F.count(F.lit(1)).alias("train_rows")).withColumn("metric", F.lit(metric))
+        errors = FC.holdout_errors(model, holdout).withColumn("metric", F.lit(metric))
+        row = rows.join(errors, "metric")
+        results = row if results is None else results.unionByName(row)
+    return results.select("metric", "train_rows", "holdout_rows", "model_mae", "baseline_mae")
+
+
+def pacing_forecast(spark: SparkSession, root: str, as_of: str = DEFAULT_AS_OF, models: str | None = None) -> DataFrame:
+    """Forecast the rest of the reporting month per series, accumulated from the last settled month-to-date value.
+
+    One model per metric is fitted on the settled rows of all series and
+    saved under ``models`` for later runs.
+    """
+    prepare(spark)
+    period = _period(spark, root, as_of)
+    p = _or_placeholder(period)
+    flagged = P.flag_settled(_series(spark, root))
+    settled = flagged.where("settled").drop("settled")
+    horizon = P.forecast_horizon(flagged, p.year, p.month)
+    anchors = P.last_settled(settled.where(P.in_month(p.year, p.month)))
+    target = models or model_dir(spark)
+    predicted = None
+    for metric in P.METRIC_COLUMNS:
+        model = FC.fit_revenue_model(settled, metric)
+        model.save(target)
+        scored = model.predict(horizon.where(F.col("metric") == metric))
+        predicted = scored if predicted is None else predicted.unionByName(scored)
+    return _when_working(FC.accumulate_forecast(predicted, anchors), period)
