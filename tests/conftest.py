@@ -41,3 +41,8 @@ def sf001():
 @pytest.fixture(scope="session")
 def sf0001():
     return sf_dir("0.001")
+
+
+@pytest.fixture(scope="session")
+def odd():
+    return os.path.join(DATA_DIR, "odd")
