@@ -7,8 +7,9 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ledgerline.operators import assignment as A
 from ledgerline.operators import deals as D
-from ledgerline.session import prepare
+from ledgerline.session import prepare, run_dir
 from ledgerline.sources import read_table
 
 DEFAULT_AS_OF = "2026-12-31"
@@ -104,3 +105,109 @@ def deal_documents_load(spark: SparkSession, root: str) -> DataFrame:
     """The deals updated in December 2026, read from the deal export."""
     prepare(spark)
     return read_deal_documents(spark, f"{root.rstrip('/')}/crm_deals.parquet")
+
+
+ASSIGNMENT_SEED = "ledgerline"
+
+
+def _first_log(admin_log: DataFrame) -> DataFrame:
+    rows = admin_log.where(F.col("object_type").isin(*D.MANAGER_LOG_TYPES))
+    return rows.groupBy(F.col("object_id").alias("manager_id")).agg(F.min("ts").alias("first_ts"))
+
+
+def assign_deals(spark: SparkSession, root: str, seed: str = ASSIGNMENT_SEED, rules: A.Rules | None = None) -> DataFrame:
+    """Per request, in call order within its day: the chosen manager, the deal's size and term, and skipped rules.
+
+    A request that fails validation, has an invalid billing payload or
+    start date, or has no candidate with a portfolio row gets a
+    ``reject_reason`` and leaves the day's loads unchanged.  A later request
+    for the same deal on the same day replaces the earlier assignment, which
+    is then marked ``superseded``.  The pick among equal candidates is a
+    seeded hash, so reruns agree.  The day's log (the assignments left
+    standing) is written to a new folder below the checkpoint root.
+    """
+    prepare(spark)
+    rules = rules or A.Rules()
+    requests = _t(spark, root, "deal_requests")
+    deals_df = _t(spark, root, "crm_deals")
+    starts = D.start_dates(requests)
+    validation = D.validate_deals(requests, deals_df).select("crm_deal_id", "reject_reason")
+    totals = D.deal_totals(D.deal_transactions(deals_df, _t(spark, root, "billing_transactions")))
+    base = starts.join(validation, "crm_deal_id", "left").join(totals, "crm_deal_id", "left")
+    zero_money = F.lit(0).cast(D.MONEY)
+    days = D.main_service_days(
+        F.coalesce(F.col("day_sum"), zero_money),
+        F.coalesce(F.col("reputation_sum"), zero_money),
+        F.coalesce(F.col("premium_days"), F.lit(0)),
+        F.coalesce(F.col("reputation_days"), F.lit(0)),
+    )
+    term = D.service_end(F.col("start_date"), days)
+    reason = F.coalesce(
+        F.col("reject_reason"),
+        F.when(F.col("start_date").isNull(), F.lit("bad_start_date")),
+        F.when(F.coalesce(F.col("bad_transactions"), F.lit(0)) > 0, F.lit("bad_transactions")),
+    )
+    requests_out = base.select(
+        "request_id",
+        "crm_deal_id",
+        "managers",
+        "ts",
+        F.to_date("ts").alias("day"),
+        F.unix_micros(F.col("ts").cast("timestamp")).alias("ts_us"),
+        "start_date",
+        F.coalesce(F.col("orgs"), F.lit(0)).cast("bigint").alias("orgs_in_deal"),
+        term["end_date"].alias("end_date"),
+        reason.alias("reject_reason"),
+    )
+    valid = requests_out.where(F.col("reject_reason").isNull())
+    candidates = A.candidate_rows(
+        valid, _t(spark, root, "manager_portfolio"), D.renewal_load(_t(spark, root, "renewal_plan")),
+        _first_log(_t(spark, root, "admin_log")), rules, seed,
+    )
+    packed = candidates.groupBy("request_id").agg(
+        F.collect_list(F.struct("manager_id", "start_m", "end_m", "total", "novice", "pick_key")).alias("candidates")
+    )
+    edges = candidates.select("request_id", "manager_id").join(valid.select("request_id", "day"), "request_id")
+    pools = A.manager_pools(edges)
+    prepared = valid.join(packed, "request_id").join(pools, ["day", "request_id"]).select(
+        "request_id", "crm_deal_id", "day", "pool", "ts_us", "orgs_in_deal", "candidates"
+    )
+    folded = A.fold_assignments(prepared, rules).select("request_id", "manager_id", "unapplied_filters", "superseded")
+    out = requests_out.join(packed.select("request_id", F.lit(True).alias("_has")), "request_id", "left").join(folded, "request_id", "left")
+    final_reason = F.coalesce(
+        F.col("reject_reason"), F.when(F.col("_has").isNull(), F.lit("no_candidates"))
+    )
+    result = out.select(
+        "request_id",
+        "crm_deal_id",
+        "ts",
+        "day",
+        "manager_id",
+        F.when(final_reason.isNull(), F.col("orgs_in_deal")).alias("orgs_in_deal"),
+        F.when(final_reason.isNull(), F.col("end_date")).alias("end_date"),
+        "unapplied_filters",
+        final_reason.alias("reject_reason"),
+        F.coalesce(F.col("superseded"), F.lit(False)).alias("superseded"),
+    )
+    log = f"{run_dir(spark, 'assignment')}/log"
+    write_assignment_log(result, log)
+    return spark.read.parquet(f"{log}.requests")
+
+
+def write_assignment_log(result: DataFrame, path: str) -> None:
+    """Record the run: every request's outcome, and the assignments left standing per day.
+
+    The standing log is partitioned by day and written with dynamic
+    partition overwrite, so reprocessing a day replaces that day's entries
+    and earlier days stay as they are.
+    """
+    result.write.mode("errorifexists").parquet(f"{path}.requests")
+    standing = result.sparkSession.read.parquet(f"{path}.requests")
+    (
+        standing.where(F.col("manager_id").isNotNull() & ~F.col("superseded"))
+        .select("crm_deal_id", "ts", "manager_id", "orgs_in_deal", "unapplied_filters", "day")
+        .write.mode("overwrite")
+        .option("partitionOverwriteMode", "dynamic")
+        .partitionBy("day")
+        .parquet(path)
+    )

@@ -197,3 +197,19 @@ def pacing_forecast(spark: SparkSession, root: str, as_of: str = DEFAULT_AS_OF,
         scored = model.predict(horizon.where(F.col("metric") == metric))
         predicted = scored if predicted is None else predicted.unionByName(scored)
     return _when_working(FC.accumulate_forecast(predicted, anchors), period)
+
+
+def revenue_export_load(spark: SparkSession, root: str) -> DataFrame:
+    """Load the saved daily revenue report: accepted rows as a typed table, rejected rows quarantined with a reason.
+
+    Both tables are written to a new folder below the checkpoint root; the
+    accepted table is returned.
+    """
+    from ledgerline.session import run_dir
+    from ledgerline.sources import table_path
+    from ledgerline.sources.exports import load_revenue_export
+
+    prepare(spark)
+    work = run_dir(spark, "revenue_export")
+    calendar = read_table(spark, root, "work_calendar")
+    return load_revenue_export(spark, table_path(root, "revenue_daily"), calendar, f"{work}/accepted", f"{work}/quarantine")
