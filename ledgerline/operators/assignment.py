@@ -57,7 +57,7 @@ class Rules:
 CANDIDATE = "struct<manager_id:bigint,start_m:bigint,end_m:bigint,total:bigint,novice:boolean,pick_key:string>"
 FOLD_SCHEMA = (
     "request_id bigint, crm_deal_id string, day date, ts_us bigint, manager_id bigint, orgs_in_deal bigint, "
-    "unapplied_filters array<string>, superseded boolean"
+    "unapplied_filters array<string>, superseded boolean, fixed boolean"
 )
 
 
@@ -126,7 +126,12 @@ def manager_pools(edges: DataFrame, checkpoint: bool = True) -> DataFrame:
 
 
 def fold_requests(rules: Rules):
-    """The ordered fold of one (day, pool): returns a pandas function for ``applyInPandas``."""
+    """The ordered fold of one (day, pool): returns a pandas function for ``applyInPandas``.
+
+    Rows with a ``fixed_manager`` are assignments already standing in the
+    day's log: they load their manager without a new choice, and a later
+    request for the same deal supersedes them like any earlier pick.
+    """
     labels = rules.labels
 
     def fold(pdf: pd.DataFrame) -> pd.DataFrame:
@@ -141,6 +146,16 @@ def fold_requests(rules: Rules):
                 manager, orgs, index = previous
                 today[manager] -= orgs
                 out[index]["superseded"] = True
+            if r.fixed_manager is not None and not pd.isna(r.fixed_manager):
+                manager = int(r.fixed_manager)
+                today[manager] += k
+                held[r.crm_deal_id] = (manager, k, len(out))
+                out.append({
+                    "request_id": r.request_id, "crm_deal_id": r.crm_deal_id, "day": r.day, "ts_us": r.ts_us,
+                    "manager_id": manager, "orgs_in_deal": k, "unapplied_filters": list(r.fixed_filters),
+                    "superseded": False, "fixed": True,
+                })
+                continue
             best, chosen = None, []
             for c in r.candidates:
                 flags = rules.flags(int(c["start_m"]), int(c["end_m"]), int(c["total"]), today[int(c["manager_id"])], c["novice"], k)
@@ -161,6 +176,7 @@ def fold_requests(rules: Rules):
                 "orgs_in_deal": k,
                 "unapplied_filters": [label for label, ok in zip(labels, best) if not ok],
                 "superseded": False,
+                "fixed": False,
             })
         return pd.DataFrame(out, columns=[f.split(" ")[0] for f in FOLD_SCHEMA.split(", ")])
 

@@ -156,23 +156,29 @@ def forecast_horizon(flagged: DataFrame, year: int, month: int) -> DataFrame:
     )
 
 
-def budget_for_period(segments: DataFrame, budget: DataFrame, year: int, month: int) -> DataFrame:
-    """The budget of one month for each segment and metric; NULL when absent.
+def month_budgets(budget: DataFrame, year: int, month: int) -> DataFrame:
+    """One month's budget per segment and metric, from the budget table alone.
 
-    ``segments`` holds the ``segment_id`` values to report; budgets are
-    filtered to the month before the join, so the scan reads one month.
+    The month filter reaches the Parquet scan; copies of a (segment, month)
+    row collapse to one.
     """
     month_rows = budget.where((F.col("year") == year) & (F.col("month") == month)).groupBy("segment_id").agg(
         F.max("total_budget").alias("total_budget"), F.max("reputation_budget").alias("reputation_budget")
     )
-    keyed = segments.select("segment_id").distinct().join(month_rows, "segment_id", "left")
     pairs = ", ".join(f"'{m}', {m}_budget" for m in METRIC_COLUMNS)
-    return keyed.select(
-        "segment_id",
-        F.expr(f"stack({len(METRIC_COLUMNS)}, {pairs}) as (metric, budget)"),
-        F.lit(year).alias("report_year"),
-        F.lit(month).alias("report_month"),
-    ).select("segment_id", "metric", "report_year", "report_month", F.col("budget").cast(MONEY).alias("budget"))
+    return month_rows.select(
+        "segment_id", F.expr(f"stack({len(METRIC_COLUMNS)}, {pairs}) as (metric, budget)")
+    ).select("segment_id", "metric", F.col("budget").cast(MONEY).alias("budget"))
+
+
+def budget_for_period(segments: DataFrame, budget: DataFrame, year: int, month: int) -> DataFrame:
+    """The budget of one month for each segment in ``segments`` and each metric; NULL when absent."""
+    keys = segments.select("segment_id").distinct().select(
+        "segment_id", F.explode(F.array(*[F.lit(m) for m in METRIC_COLUMNS])).alias("metric")
+    )
+    return keys.join(month_budgets(budget, year, month), ["segment_id", "metric"], "left").select(
+        "segment_id", "metric", F.lit(year).alias("report_year"), F.lit(month).alias("report_month"), "budget"
+    )
 
 
 def pacing_rows(flagged: DataFrame, budgets: DataFrame, year: int, month: int) -> DataFrame:

@@ -115,20 +115,8 @@ def _first_log(admin_log: DataFrame) -> DataFrame:
     return rows.groupBy(F.col("object_id").alias("manager_id")).agg(F.min("ts").alias("first_ts"))
 
 
-def assign_deals(spark: SparkSession, root: str, seed: str = ASSIGNMENT_SEED, rules: A.Rules | None = None) -> DataFrame:
-    """Per request, in call order within its day: the chosen manager, the deal's size and term, and skipped rules.
-
-    A request that fails validation, has an invalid billing payload or
-    start date, or has no candidate with a portfolio row gets a
-    ``reject_reason`` and leaves the day's loads unchanged.  A later request
-    for the same deal on the same day replaces the earlier assignment, which
-    is then marked ``superseded``.  The pick among equal candidates is a
-    seeded hash, so reruns agree.  The day's log (the assignments left
-    standing) is written to a new folder below the checkpoint root.
-    """
-    prepare(spark)
-    rules = rules or A.Rules()
-    requests = _t(spark, root, "deal_requests")
+def prepare_requests(spark: SparkSession, requests: DataFrame, root: str, rules: A.Rules, seed: str):
+    """Requests with their validation outcome, deal size and term; and their candidates with static loads."""
     deals_df = _t(spark, root, "crm_deals")
     starts = D.start_dates(requests)
     validation = D.validate_deals(requests, deals_df).select("crm_deal_id", "reject_reason")
@@ -147,7 +135,7 @@ def assign_deals(spark: SparkSession, root: str, seed: str = ASSIGNMENT_SEED, ru
         F.when(F.col("start_date").isNull(), F.lit("bad_start_date")),
         F.when(F.coalesce(F.col("bad_transactions"), F.lit(0)) > 0, F.lit("bad_transactions")),
     )
-    requests_out = base.select(
+    outcome = base.select(
         "request_id",
         "crm_deal_id",
         "managers",
@@ -159,24 +147,48 @@ def assign_deals(spark: SparkSession, root: str, seed: str = ASSIGNMENT_SEED, ru
         term["end_date"].alias("end_date"),
         reason.alias("reject_reason"),
     )
-    valid = requests_out.where(F.col("reject_reason").isNull())
     candidates = A.candidate_rows(
-        valid, _t(spark, root, "manager_portfolio"), D.renewal_load(_t(spark, root, "renewal_plan")),
-        _first_log(_t(spark, root, "admin_log")), rules, seed,
+        outcome.where(F.col("reject_reason").isNull()),
+        _t(spark, root, "manager_portfolio"),
+        D.renewal_load(_t(spark, root, "renewal_plan")),
+        _first_log(_t(spark, root, "admin_log")),
+        rules,
+        seed,
     )
+    return outcome, candidates
+
+
+STANDING_COLUMNS = ["request_id", "crm_deal_id", "ts", "manager_id", "orgs_in_deal", "unapplied_filters", "day"]
+
+
+def fold_day_requests(outcome: DataFrame, candidates: DataFrame, rules: A.Rules, standing: DataFrame | None = None) -> DataFrame:
+    """Fold the valid requests of each day in call order, starting from the day's ``standing`` assignments.
+
+    Returns one row per request of ``outcome`` (manager or reject reason), plus
+    the standing rows it was given, each with ``superseded`` and ``fixed``.
+    """
+    valid = outcome.where(F.col("reject_reason").isNull())
     packed = candidates.groupBy("request_id").agg(
         F.collect_list(F.struct("manager_id", "start_m", "end_m", "total", "novice", "pick_key")).alias("candidates")
     )
+    new_rows = valid.join(packed, "request_id").select(
+        "request_id", "crm_deal_id", "day", "ts_us", "orgs_in_deal", "candidates",
+        F.lit(None).cast("bigint").alias("fixed_manager"), F.array().cast("array<string>").alias("fixed_filters"),
+    )
     edges = candidates.select("request_id", "manager_id").join(valid.select("request_id", "day"), "request_id")
+    if standing is not None:
+        old = standing.select(
+            "request_id", "crm_deal_id", "day", F.unix_micros(F.col("ts").cast("timestamp")).alias("ts_us"), "orgs_in_deal",
+            F.array().cast(f"array<{A.CANDIDATE}>").alias("candidates"),
+            F.col("manager_id").alias("fixed_manager"), F.col("unapplied_filters").alias("fixed_filters"),
+        )
+        new_rows = new_rows.unionByName(old)
+        edges = edges.unionByName(standing.select("request_id", "manager_id", "day"))
     pools = A.manager_pools(edges)
-    prepared = valid.join(packed, "request_id").join(pools, ["day", "request_id"]).select(
-        "request_id", "crm_deal_id", "day", "pool", "ts_us", "orgs_in_deal", "candidates"
-    )
-    folded = A.fold_assignments(prepared, rules).select("request_id", "manager_id", "unapplied_filters", "superseded")
-    out = requests_out.join(packed.select("request_id", F.lit(True).alias("_has")), "request_id", "left").join(folded, "request_id", "left")
-    final_reason = F.coalesce(
-        F.col("reject_reason"), F.when(F.col("_has").isNull(), F.lit("no_candidates"))
-    )
+    folded = A.fold_assignments(new_rows.join(pools, ["day", "request_id"]), rules)
+    chosen = folded.where(~F.col("fixed")).select("request_id", "manager_id", "unapplied_filters", "superseded")
+    out = outcome.join(packed.select("request_id", F.lit(True).alias("_has")), "request_id", "left").join(chosen, "request_id", "left")
+    final_reason = F.coalesce(F.col("reject_reason"), F.when(F.col("_has").isNull(), F.lit("no_candidates")))
     result = out.select(
         "request_id",
         "crm_deal_id",
@@ -188,7 +200,33 @@ def assign_deals(spark: SparkSession, root: str, seed: str = ASSIGNMENT_SEED, ru
         "unapplied_filters",
         final_reason.alias("reject_reason"),
         F.coalesce(F.col("superseded"), F.lit(False)).alias("superseded"),
+        F.lit(False).alias("fixed"),
     )
+    if standing is None:
+        return result
+    kept = folded.where(F.col("fixed")).select(
+        "request_id", "crm_deal_id", F.timestamp_micros("ts_us").cast("timestamp_ntz").alias("ts"), "day", "manager_id",
+        "orgs_in_deal", F.lit(None).cast("date").alias("end_date"), "unapplied_filters",
+        F.lit(None).cast("string").alias("reject_reason"), "superseded", "fixed",
+    )
+    return result.unionByName(kept)
+
+
+def assign_deals(spark: SparkSession, root: str, seed: str = ASSIGNMENT_SEED, rules: A.Rules | None = None) -> DataFrame:
+    """Per request, in call order within its day: the chosen manager, the deal's size and term, and skipped rules.
+
+    A request that fails validation, has an invalid billing payload or
+    start date, or has no candidate with a portfolio row gets a
+    ``reject_reason`` and leaves the day's loads unchanged.  A later request
+    for the same deal on the same day replaces the earlier assignment, which
+    is then marked ``superseded``.  The pick among equal candidates is a
+    seeded hash, so reruns agree.  The day's log (the assignments left
+    standing) is written to a new folder below the checkpoint root.
+    """
+    prepare(spark)
+    rules = rules or A.Rules()
+    outcome, candidates = prepare_requests(spark, _t(spark, root, "deal_requests"), root, rules, seed)
+    result = fold_day_requests(outcome, candidates, rules).drop("fixed")
     log = f"{run_dir(spark, 'assignment')}/log"
     write_assignment_log(result, log)
     return spark.read.parquet(f"{log}.requests")
@@ -205,7 +243,7 @@ def write_assignment_log(result: DataFrame, path: str) -> None:
     standing = result.sparkSession.read.parquet(f"{path}.requests")
     (
         standing.where(F.col("manager_id").isNotNull() & ~F.col("superseded"))
-        .select("crm_deal_id", "ts", "manager_id", "orgs_in_deal", "unapplied_filters", "day")
+        .select(*STANDING_COLUMNS)
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy("day")

@@ -127,9 +127,8 @@ def pacing_report(spark: SparkSession, root: str, as_of: str = DEFAULT_AS_OF) ->
     prepare(spark)
     period = _period(spark, root, as_of)
     p = _or_placeholder(period)
-    series = _series(spark, root)
-    budgets = P.budget_for_period(series.select("segment_id"), read_table(spark, root, "month_budget"), p.year, p.month)
-    return _when_working(P.pacing_rows(P.flag_settled(series), budgets, p.year, p.month), period)
+    budgets = P.month_budgets(read_table(spark, root, "month_budget"), p.year, p.month)
+    return _when_working(P.pacing_rows(P.flag_settled(_series(spark, root)), budgets, p.year, p.month), period)
 
 
 def pacing_headline(spark: SparkSession, root: str, as_of: str = DEFAULT_AS_OF) -> DataFrame:

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from ledgerline.session import prepare, run_dir
 from ledgerline.sources import table_path
+from ledgerline.streaming.assignment import assignment_outcomes, run_assignment_stream
 from ledgerline.streaming.hourly_counts import current_counts, run_hourly_counts
 
 
@@ -19,3 +20,18 @@ def hourly_counts_stream(spark: SparkSession, root: str) -> DataFrame:
     work = run_dir(spark, "hourly_counts_stream")
     run_hourly_counts(spark, table_path(root, "stat_events"), f"{work}/sink", f"{work}/checkpoint")
     return current_counts(spark, f"{work}/sink")
+
+
+def assign_deals_stream(spark: SparkSession, root: str, seed: str = "ledgerline") -> DataFrame:
+    """Deal assignment run as a stream over the request table, to the end of the table.
+
+    Requests within a micro-batch are taken in call order; each batch starts
+    from the day's standing log.  The result has the same columns as the
+    batch assignment, and equals it when requests arrive in call order.
+    """
+    prepare(spark)
+    work = run_dir(spark, "assign_deals_stream")
+    source = table_path(root, "deal_requests")
+    source = source[:-1] + "[" + source[-1] + "]"
+    run_assignment_stream(spark, source, root, f"{work}/log", f"{work}/checkpoint", seed)
+    return assignment_outcomes(spark, f"{work}/log")

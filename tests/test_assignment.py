@@ -6,8 +6,11 @@ import json
 import tempfile
 from collections import defaultdict
 
+from pyspark.sql import functions as F
+
 from ledgerline.operators.assignment import Rules
 from ledgerline.plans import deals as jobs
+from ledgerline.streaming.assignment import assignment_outcomes, run_assignment_stream
 
 SEED = "test-seed"
 TEAM_A = [1, 2, 3]
@@ -123,3 +126,26 @@ def test_assignment_matches_sequential_cascade(spark):
     # Every rule is skipped somewhere in this small day.
     skipped = {label for r in got.values() if r["unapplied_filters"] for label in r["unapplied_filters"]}
     assert {"start_month_orgs_less_than_20", "end_month_orgs_less_than_15", "today_orgs_less_than_3", "novice"} <= skipped
+
+
+def test_stream_matches_batch_when_requests_arrive_in_order(spark):
+    root, *_ = _tables(spark)
+    batch = {r["request_id"]: r for r in jobs.assign_deals(spark, root, seed=SEED).collect()}
+    work = tempfile.mkdtemp(prefix="run-")
+    requests = spark.read.parquet(f"{root}/deal_requests.parquet")
+    cuts = [dt.datetime(2026, 12, 1, 10, 30), dt.datetime(2026, 12, 2, 2, 30), dt.datetime(2027, 1, 1)]
+    lower = dt.datetime(2000, 1, 1)
+    source, log, checkpoint = f"{work}/requests", f"{work}/log", f"{work}/checkpoint"
+    for i, upper in enumerate(cuts):
+        part = requests.where((F.col("ts") >= F.lit(lower)) & (F.col("ts") < F.lit(upper)))
+        part.coalesce(1).write.mode("append").parquet(source)
+        lower = upper
+        if i != 1:
+            # The stream stops after the first file and restarts for the rest.
+            run_assignment_stream(spark, source, root, log, checkpoint, SEED, max_files_per_trigger=1)
+    streamed = {r["request_id"]: r for r in assignment_outcomes(spark, log).collect()}
+    assert streamed.keys() == batch.keys()
+    for rid, r in batch.items():
+        s = streamed[rid]
+        assert (s["manager_id"], s["reject_reason"], s["superseded"]) == (r["manager_id"], r["reject_reason"], r["superseded"]), rid
+        assert list(s["unapplied_filters"] or []) == list(r["unapplied_filters"] or []), rid
