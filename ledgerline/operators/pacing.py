@@ -266,3 +266,30 @@ def headline(report: DataFrame, workdays_in_month: int | None) -> DataFrame:
         F.coalesce((last >= 5) & (last < size), F.lit(False)).alias("show_forecast_line"),
         F.coalesce(last >= 5, F.lit(False)).alias("show_forecast_label"),
     )
+
+
+def attach_forecast(report: DataFrame, forecast: DataFrame, budgets: DataFrame) -> DataFrame:
+    """The chart table: pacing rows and forecast rows merged on (series, workday), keeping workdays of either.
+
+    The forecast's budget share uses the reporting month's budget, like the
+    current and best-year shares.  ``best_pct_shown`` hides padded best-year
+    points, which the chart leaves out.
+    """
+    fc = forecast.select(*SERIES, "workday", F.col("forecast_total"))
+    merged = report.join(fc, [*SERIES, "workday"], "full_outer").join(budgets.select(*SERIES, "budget"), SERIES, "left")
+    by_series = Window.partitionBy(*SERIES)
+    return merged.select(
+        *SERIES,
+        "workday",
+        F.max("best_year").over(by_series).alias("best_year"),
+        "current_total",
+        "best_year_total",
+        F.coalesce(F.col("is_padded"), F.lit(False)).alias("is_padded"),
+        "day_diff",
+        "cumsum_diff",
+        "current_pct_of_budget",
+        "best_pct_of_budget",
+        F.when(~F.coalesce(F.col("is_padded"), F.lit(False)), F.col("best_pct_of_budget")).alias("best_pct_shown"),
+        "forecast_total",
+        pct_of_budget(F.col("forecast_total"), F.col("budget")).alias("forecast_pct_of_budget"),
+    )

@@ -212,3 +212,14 @@ def revenue_export_load(spark: SparkSession, root: str) -> DataFrame:
     work = run_dir(spark, "revenue_export")
     calendar = read_table(spark, root, "work_calendar")
     return load_revenue_export(spark, table_path(root, "revenue_daily"), calendar, f"{work}/accepted", f"{work}/quarantine")
+
+
+def pacing_chart(spark: SparkSession, root: str, as_of: str = DEFAULT_AS_OF, models: str | None = None) -> DataFrame:
+    """The table behind the pacing chart: per series and workday, actuals, best year, forecast and budget shares."""
+    period = _period(spark, root, as_of)
+    p = _or_placeholder(period)
+    budgets = P.month_budgets(read_table(spark, root, "month_budget"), p.year, p.month)
+    report = pacing_report(spark, root, as_of)
+    forecast = pacing_forecast(spark, root, as_of, models)
+    chart = P.attach_forecast(report, forecast, budgets)
+    return _when_working(chart, period).orderBy(*P.SERIES, "workday")

@@ -65,3 +65,18 @@ def test_approximate_renewal_load_within_five_percent(spark, sf001):
     for key, r in exact.items():
         for column in ("start_month_orgs", "end_month_orgs"):
             assert abs(approx[key][f"approx_{column}"] - r[column]) <= 0.05 * r[column]
+
+
+def test_chart_keeps_workdays_of_report_and_forecast(spark, sf001):
+    chart = pacing.pacing_chart(spark, sf001, models=tempfile.mkdtemp(prefix="run-"))
+    report = pacing.pacing_report(spark, sf001).select("segment_id", "metric", "workday")
+    keys = chart.select("segment_id", "metric", "workday")
+    assert keys.distinct().count() == keys.count()
+    assert report.exceptAll(keys).count() == 0
+    rows = chart.collect()
+    budgets = {(r["segment_id"], r["metric"]): r["budget"] for r in pacing.budget_for_period(spark, sf001).collect()}
+    forecast_rows = [r for r in rows if r["forecast_total"] is not None]
+    assert forecast_rows
+    for r in forecast_rows:
+        assert r["forecast_pct_of_budget"] == round(r["forecast_total"] / float(budgets[(r["segment_id"], r["metric"])]) * 100, 1)
+    assert all(r["best_pct_shown"] is None for r in rows if r["is_padded"])

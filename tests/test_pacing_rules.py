@@ -78,3 +78,11 @@ def test_deviation_and_labels(spark):
     df = spark.createDataFrame([(110.0, 100.0), (1.0, 0.0), (None, 5.0), (99.3, 100.0), (100.0, 100.0)], "a double, b double")
     got = df.select(pct_deviation(F.col("a"), F.col("b")).alias("d")).select("d", signed_label(F.col("d")).alias("s")).collect()
     assert [(r["d"], r["s"]) for r in got] == [(10.0, "+ 10"), (None, None), (None, None), (-0.7, "- 0"), (0.0, "- 0")]
+
+
+def test_chart_labels(spark):
+    from ledgerline.functions.numbers import headline_label, millions_label
+
+    df = spark.createDataFrame([(12345678.0, -8.69), (950000.0, 1.2)], "amount double, pct double")
+    got = df.select(millions_label(F.col("amount")).alias("m"), headline_label(F.col("amount"), F.col("pct")).alias("h")).collect()
+    assert [(r["m"], r["h"]) for r in got] == [("12.3", "12.3 (- 8%)"), ("1.0", "1.0 (+ 1%)")]
