@@ -38,32 +38,42 @@ def value_sample(rows: DataFrame) -> Column:
 
 
 def group_summary(rows: DataFrame) -> DataFrame:
-    """Per experiment arm: events, users, converted users, conversion, and the value sample's moments."""
+    """Per experiment arm: events, users, converted users, conversion, and the value sample's moments.
+
+    One pass: rows are first reduced per (experiment, arm, user) to counts,
+    sums and sums of squares (partial aggregation collapses the anonymous
+    NULL user, the largest group, on the map side), then merged per arm.
+    """
     arm = ["exp_id", "exp_arm"]
-    values = rows.groupBy(*arm).agg(
-        F.count(F.lit(1)).alias("events"),
-        F.count(value_sample(rows)).alias("n_values"),
-        F.avg(value_sample(rows)).alias("mean_value"),
-        F.var_samp(value_sample(rows)).alias("var_value"),
-    )
-    per_user = rows.where(F.col("user_id").isNotNull()).groupBy(*arm, "user_id").agg(
-        F.max((F.col("event_type") == SUCCESS_EVENT).cast("int")).alias("converted")
+    value = value_sample(rows)
+    per_user = rows.groupBy(*arm, "user_id").agg(
+        F.count(F.lit(1)).alias("_events"),
+        F.count(value).alias("_n"),
+        F.sum(value).alias("_s"),
+        F.sum(value * value).alias("_ss"),
+        F.max((F.col("event_type") == SUCCESS_EVENT).cast("int")).alias("_conv"),
     )
-    users = per_user.groupBy(*arm).agg(
-        F.count(F.lit(1)).alias("users"), F.sum("converted").cast("bigint").alias("converted")
+    known = F.col("user_id").isNotNull()
+    per_arm = per_user.groupBy(*arm).agg(
+        F.sum("_events").alias("events"),
+        F.count_if(known).alias("users"),
+        F.coalesce(F.sum(F.when(known, F.col("_conv"))), F.lit(0)).cast("bigint").alias("converted"),
+        F.sum("_n").alias("n_values"),
+        F.sum("_s").alias("_s"),
+        F.sum("_ss").alias("_ss"),
     )
-    joined = values.join(users, arm, "left")
-    n_users = F.coalesce(F.col("users"), F.lit(0)).cast("bigint")
-    converted = F.coalesce(F.col("converted"), F.lit(0)).cast("bigint")
-    return joined.select(
+    n = F.col("n_values").cast("double")
+    mean = F.try_divide(F.col("_s"), n)
+    var = F.when(F.col("n_values") >= 2, F.greatest((F.col("_ss") - F.col("_s") * F.col("_s") / n) / (n - 1), F.lit(0.0)))
+    return per_arm.select(
         *arm,
-        "events",
-        n_users.alias("users"),
-        converted.alias("converted"),
-        F.try_divide(converted.cast("double"), n_users.cast("double")).alias("conversion_rate"),
-        "n_values",
-        "mean_value",
-        F.when(F.col("n_values") >= 2, F.col("var_value")).alias("var_value"),
+        F.col("events").cast("bigint").alias("events"),
+        F.col("users").cast("bigint").alias("users"),
+        "converted",
+        F.try_divide(F.col("converted").cast("double"), F.col("users").cast("double")).alias("conversion_rate"),
+        F.col("n_values").cast("bigint").alias("n_values"),
+        mean.alias("mean_value"),
+        var.alias("var_value"),
     )
 
 

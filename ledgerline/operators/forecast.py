@@ -61,8 +61,9 @@ class RevenueModel:
         return scored.withColumn("predicted_amount", F.col("prediction") * F.col("level")).drop("features", "prediction")
 
     def save(self, path: str) -> None:
-        self.pipeline.write().overwrite().save(f"{path}/{self.metric}/pipeline")
-        self.levels.write.mode("overwrite").parquet(f"{path}/{self.metric}/levels")
+        """Write the model under ``path``/metric; ``path`` must be new, so earlier models are never replaced."""
+        self.pipeline.write().save(f"{path}/{self.metric}/pipeline")
+        self.levels.write.mode("errorifexists").parquet(f"{path}/{self.metric}/levels")
 
     @classmethod
     def load(cls, spark: SparkSession, path: str, metric: str) -> RevenueModel:

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerline.operators import experiments as X
-from ledgerline.session import prepare
+from ledgerline.session import checkpoint_root, prepare
 from ledgerline.sources import read_table
 
 # The traffic month used for planning, and the two halves compared by the paired test.
@@ -55,8 +55,13 @@ def ttest_paired(spark: SparkSession, root: str) -> DataFrame:
 
 
 def experiment_readout(spark: SparkSession, root: str) -> DataFrame:
-    """Per experiment, both arms' conversion and time on page with their z-test and pooled t-test."""
-    summary = _summary(spark, root)
+    """Per experiment, both arms' conversion and time on page with their z-test and pooled t-test.
+
+    The arm summary (one row per arm) is checkpointed, so the three parts of
+    the readout read it instead of scanning the events three times.
+    """
+    checkpoint_root(spark)
+    summary = _summary(spark, root).checkpoint()
     z = X.ztest_proportions(summary).select(
         "exp_id", "z", F.col("p_value").alias("z_p_value"), F.col("reject").alias("reject_conversion")
     )
@@ -83,7 +88,8 @@ def experiment_readout(spark: SparkSession, root: str) -> DataFrame:
 
 
 def _baseline(spark: SparkSession, root: str) -> DataFrame:
-    summary = _summary(spark, root)
+    checkpoint_root(spark)
+    summary = _summary(spark, root).checkpoint()
     return summary.where(F.col("exp_arm") == "a").select("exp_id", F.col("conversion_rate").alias("p1"))
 
 

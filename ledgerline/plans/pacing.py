@@ -144,9 +144,16 @@ def with_totals_row(spark: SparkSession, root: str) -> DataFrame:
     return reshape.with_totals_row(read_table(spark, root, "month_budget"), ["total_budget", "reputation_budget"])
 
 
-def model_dir(spark: SparkSession) -> str:
-    """Where the fitted revenue models are kept between runs."""
-    return f"{checkpoint_root(spark)}/pacing/models"
+def model_dir(spark: SparkSession, models: str | None = None) -> str:
+    """A new version folder for this run's fitted models, below ``models`` or the checkpoint root.
+
+    Every run keeps its models in its own folder, so later runs can load any
+    earlier version and nothing is overwritten.
+    """
+    import uuid
+
+    base = models or f"{checkpoint_root(spark)}/pacing/models"
+    return f"{base.rstrip('/')}/{uuid.uuid4().hex}"
 
 
 def train_revenue_model(spark: SparkSession, root: str, as_of: str = DEFAULT_AS_OF, models: str | None = None) -> DataFrame:
@@ -163,7 +170,7 @@ def train_revenue_model(spark: SparkSession, root: str, as_of: str = DEFAULT_AS_
     holdout_start = F.make_date(F.lit(hold_year), F.lit(hold_month), F.lit(1))
     train = settled.where(F.col("day") < holdout_start)
     holdout = settled.where(P.in_month(hold_year, hold_month))
-    target = models or model_dir(spark)
+    target = model_dir(spark, models)
     results = None
     for metric in P.METRIC_COLUMNS:
         model = FC.fit_revenue_model(train, metric)
@@ -188,7 +195,7 @@ def pacing_forecast(spark: SparkSession, root: str, as_of: str = DEFAULT_AS_OF,
     settled = flagged.where("settled").drop("settled")
     horizon = P.forecast_horizon(flagged, p.year, p.month)
     anchors = P.last_settled(settled.where(P.in_month(p.year, p.month)))
-    target = models or model_dir(spark)
+    target = model_dir(spark, models)
     predicted = None
     for metric in P.METRIC_COLUMNS:
         model = FC.fit_revenue_model(settled, metric)

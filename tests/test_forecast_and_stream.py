@@ -19,7 +19,8 @@ def test_model_beats_weekday_baseline_on_holdout(spark, sf001):
     for r in rows:
         assert r["holdout_rows"] > 0 and r["train_rows"] > 0
         assert r["model_mae"] <= r["baseline_mae"]
-    assert os.path.isdir(os.path.join(models, "total", "pipeline"))
+    versions = os.listdir(models)
+    assert len(versions) == 1 and os.path.isdir(os.path.join(models, versions[0], "total", "pipeline"))
 
 
 def test_forecast_rows_are_horizon_plus_anchor(spark, sf001):
