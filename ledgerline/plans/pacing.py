@@ -7,6 +7,8 @@ analysed.  All series are handled in one job.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -15,8 +17,9 @@ from ledgerline.operators import pacing as P
 from ledgerline.operators import reshape
 from ledgerline.operators.workdays import Period, calendar_parts, month_workdays as _month_workdays, period_for
 from ledgerline.operators.workdays import reporting_period as _reporting_period
-from ledgerline.session import checkpoint_root, prepare
-from ledgerline.sources import read_table
+from ledgerline.session import checkpoint_root, prepare, run_dir
+from ledgerline.sources import read_table, table_path
+from ledgerline.sources.exports import load_revenue_export
 
 DEFAULT_AS_OF = "2026-12-16"
 
@@ -150,8 +153,6 @@ def model_dir(spark: SparkSession, models: str | None = None) -> str:
     Every run keeps its models in its own folder, so later runs can load any
     earlier version and nothing is overwritten.
     """
-    import uuid
-
     base = models or f"{checkpoint_root(spark)}/pacing/models"
     return f"{base.rstrip('/')}/{uuid.uuid4().hex}"
 
@@ -159,8 +160,8 @@ def model_dir(spark: SparkSession, models: str | None = None) -> str:
 def train_revenue_model(spark: SparkSession, root: str, as_of: str = DEFAULT_AS_OF, models: str | None = None) -> DataFrame:
     """Fit each metric's revenue model on settled history and score it on the month before the reporting month.
 
-    The fitted models are saved under ``models`` (by default below the
-    checkpoint folder) for forecasting runs.
+    The fitted models are saved in a new version folder under ``models`` (by
+    default below the checkpoint folder) for forecasting runs.
     """
     prepare(spark)
     period = _period(spark, root, as_of)
@@ -186,7 +187,7 @@ def pacing_forecast(spark: SparkSession, root: str, as_of: str = DEFAULT_AS_OF,
     """Forecast the rest of the reporting month per series, accumulated from the last settled month-to-date value.
 
     One model per metric is fitted on the settled rows of all series and
-    saved under ``models`` for later runs.
+    saved in a new version folder under ``models`` for later runs.
     """
     prepare(spark)
     period = _period(spark, root, as_of)
@@ -211,10 +212,6 @@ def revenue_export_load(spark: SparkSession, root: str) -> DataFrame:
     Both tables are written to a new folder below the checkpoint root; the
     accepted table is returned.
     """
-    from ledgerline.session import run_dir
-    from ledgerline.sources import table_path
-    from ledgerline.sources.exports import load_revenue_export
-
     prepare(spark)
     work = run_dir(spark, "revenue_export")
     calendar = read_table(spark, root, "work_calendar")
@@ -223,6 +220,7 @@ def revenue_export_load(spark: SparkSession, root: str) -> DataFrame:
 
 def pacing_chart(spark: SparkSession, root: str, as_of: str = DEFAULT_AS_OF, models: str | None = None) -> DataFrame:
     """The table behind the pacing chart: per series and workday, actuals, best year, forecast and budget shares."""
+    prepare(spark)
     period = _period(spark, root, as_of)
     p = _or_placeholder(period)
     budgets = P.month_budgets(read_table(spark, root, "month_budget"), p.year, p.month)

@@ -9,8 +9,17 @@ from pyspark.sql import SparkSession
 
 
 def prepare(spark: SparkSession) -> SparkSession:
-    """Pin the session to UTC; every timestamp in the tables is zone-less."""
+    """Pin the session to UTC and keep adaptive execution on.
+
+    Every timestamp in the tables is zone-less.  The jobs rely on adaptive
+    execution to split skewed join partitions (a manager or profile that
+    holds a large share of rows) and to broadcast a join side only once its
+    measured size is below the broadcast threshold, with a sort-merge join
+    otherwise.
+    """
     spark.conf.set("spark.sql.session.timeZone", "UTC")
+    spark.conf.set("spark.sql.adaptive.enabled", "true")
+    spark.conf.set("spark.sql.adaptive.skewJoin.enabled", "true")
     return spark
 
 
