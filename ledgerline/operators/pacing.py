@@ -1,7 +1,9 @@
 """Revenue pacing operators over long daily series keyed by (segment_id, metric).
 
 Every operator here keeps the series layout that :func:`metric_series` sets up:
-rows are hash-partitioned by ``segment_id`` once, and all later windows and
+exact copies are removed first (map-side partial de-duplication, so even a
+huge group of copies collapses before any task sees it), the rows are then
+hash-partitioned by ``segment_id`` once, and all later windows and
 aggregates group by keys that contain ``segment_id``, so Spark reuses that
 partitioning instead of shuffling again.  A series holds at most one row per
 calendar day, so no window partition grows with the number of series.
@@ -30,7 +32,7 @@ def metric_series(report: DataFrame) -> DataFrame:
     Exact repeated rows count once; a (segment, day) restated with other
     amounts takes the mean of its distinct rows, rounded half up to cents.
     """
-    rows = report.repartition("segment_id").dropDuplicates()
+    rows = report.dropDuplicates().repartition("segment_id")
     day = parse_iso_date(F.col("day"))
     money = [c for pair in METRIC_COLUMNS.values() for c in pair]
     daily = rows.groupBy("segment_id", day.alias("day")).agg(

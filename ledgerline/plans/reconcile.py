@@ -24,9 +24,13 @@ class ViewStore:
     """Derived views kept as one Parquet table partitioned by (view_name, event_date).
 
     Repairs replace whole (view, day) partitions with dynamic partition
-    overwrite, so a repair writes only the problem days it reloads.
+    overwrite, so a repair writes only the problem days it reloads.  Rows
+    are spread over ``WRITERS`` tasks per partition by a hash salt, so one
+    very large view day is not written by a single task.
     """
 
+    WRITERS = 8
+
     def __init__(self, spark: SparkSession, path: str):
         self.spark = spark
         self.path = path
@@ -37,7 +41,7 @@ class ViewStore:
     def replace_days(self, rows: DataFrame) -> None:
         (
             rows.select(*VIEW_ORDER)
-            .repartition("view_name", "event_date")
+            .repartition("view_name", "event_date", F.pmod(F.xxhash64(*VIEW_ORDER), F.lit(self.WRITERS)))
             .write.mode("overwrite")
             .option("partitionOverwriteMode", "dynamic")
             .partitionBy("view_name", "event_date")
