@@ -95,6 +95,7 @@ def candidate_rows(
     novice = F.coalesce(F.datediff(F.col("day"), F.to_date("first_ts")) < rules.novice_days, F.lit(False))
     return rows.select(
         "request_id",
+        "day",
         "manager_id",
         F.coalesce(F.col("start_m"), F.lit(0)).cast("bigint").alias("start_m"),
         F.coalesce(F.col("end_m"), F.lit(0)).cast("bigint").alias("end_m"),

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from ledgerline.operators import assignment as A
 from ledgerline.operators import deals as D
-from ledgerline.session import prepare, run_dir
+from ledgerline.session import checkpoint_root, prepare, run_dir
 from ledgerline.sources import read_table
 
 DEFAULT_AS_OF = "2026-12-31"
@@ -158,6 +158,10 @@ def prepare_requests(spark: SparkSession, requests: DataFrame, root: str, rules:
     return outcome, candidates
 
 
+def spark_of(df: DataFrame) -> SparkSession:
+    return df.sparkSession
+
+
 STANDING_COLUMNS = ["request_id", "crm_deal_id", "ts", "manager_id", "orgs_in_deal", "unapplied_filters", "day"]
 
 
@@ -168,6 +172,10 @@ def fold_day_requests(outcome: DataFrame, candidates: DataFrame, rules: A.Rules,
     the standing rows it was given, each with ``superseded`` and ``fixed``.
     """
     valid = outcome.where(F.col("reject_reason").isNull())
+    # Candidates feed the pool rounds and the fold; checkpoint them so each round reads them instead of
+    # recomputing validation, billing totals and loads.
+    checkpoint_root(spark_of(outcome))
+    candidates = candidates.checkpoint()
     packed = candidates.groupBy("request_id").agg(
         F.collect_list(F.struct("manager_id", "start_m", "end_m", "total", "novice", "pick_key")).alias("candidates")
     )
@@ -175,7 +183,7 @@ def fold_day_requests(outcome: DataFrame, candidates: DataFrame, rules: A.Rules,
         "request_id", "crm_deal_id", "day", "ts_us", "orgs_in_deal", "candidates",
         F.lit(None).cast("bigint").alias("fixed_manager"), F.array().cast("array<string>").alias("fixed_filters"),
     )
-    edges = candidates.select("request_id", "manager_id").join(valid.select("request_id", "day"), "request_id")
+    edges = candidates.select("request_id", "manager_id", "day")
     if standing is not None:
         old = standing.select(
             "request_id", "crm_deal_id", "day", F.unix_micros(F.col("ts").cast("timestamp")).alias("ts_us"), "orgs_in_deal",

@@ -2,11 +2,15 @@
 
 from __future__ import annotations
 
+import os
 import tempfile
 import uuid
+import zipfile
 
 from pyspark.sql import SparkSession
 
+PACKAGE_DIR = os.path.dirname(os.path.abspath(__file__))
+
 
 def prepare(spark: SparkSession) -> SparkSession:
     """Pin the session to UTC and keep adaptive execution on.
@@ -20,9 +24,32 @@ def prepare(spark: SparkSession) -> SparkSession:
     spark.conf.set("spark.sql.session.timeZone", "UTC")
     spark.conf.set("spark.sql.adaptive.enabled", "true")
     spark.conf.set("spark.sql.adaptive.skewJoin.enabled", "true")
+    ship_package(spark)
     return spark
 
 
+def ship_package(spark: SparkSession) -> None:
+    """Send this package to the executors once per Spark context.
+
+    The pandas UDFs (tail probabilities, the assignment fold) run in Python
+    workers, which must import ``ledgerline`` wherever the driver was started.
+    """
+    sc = spark.sparkContext
+    if getattr(sc, "_ledgerline_shipped", False):
+        return
+    folder = tempfile.mkdtemp(prefix="ledgerline-pyfiles-")
+    archive = os.path.join(folder, "ledgerline.zip")
+    parent = os.path.dirname(PACKAGE_DIR)
+    with zipfile.ZipFile(archive, "w", zipfile.ZIP_DEFLATED) as z:
+        for base, _, files in os.walk(PACKAGE_DIR):
+            for name in files:
+                if name.endswith((".py", ".sql")):
+                    full = os.path.join(base, name)
+                    z.write(full, os.path.relpath(full, parent))
+    sc.addPyFile(archive)
+    sc._ledgerline_shipped = True
+
+
 def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder named by ``spark.checkpoint.dir``.
 
