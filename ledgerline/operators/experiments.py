@@ -111,7 +111,7 @@ def ttest_two_sample(summary: DataFrame, equal_var: bool = True, alpha: float =
         pooled = ((na - 1) * va + (nb - 1) * vb) / (na + nb - 2)
         ok = enough & (pooled > 0)
         t = F.when(ok, (ma - mb) / F.sqrt(pooled * (F.lit(1.0) / na + F.lit(1.0) / nb)))
-        df = F.when(enough, na + nb - 2)
+        df = na + nb - 2
     else:
         sa, sb = va / na, vb / nb
         ok = enough & ((va > 0) | (vb > 0))

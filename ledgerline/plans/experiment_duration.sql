@@ -17,7 +17,7 @@ summary AS (
          CASE WHEN coalesce(u.users, 0) > 0 THEN u.converted / u.users END AS conversion_rate,
          v.n_values, v.mean_value, CASE WHEN v.n_values >= 2 THEN v.var_value END AS var_value
   FROM arm_values v LEFT JOIN arm_users u USING (exp_id, exp_arm)),
-base AS (SELECT exp_id, conversion_rate AS p1 FROM summary WHERE exp_arm = 'a'),
+base AS (SELECT e.exp_id, a.conversion_rate AS p1 FROM (SELECT DISTINCT exp_id FROM summary) e LEFT JOIN summary a ON a.exp_id = e.exp_id AND a.exp_arm = 'a'),
 grid AS (SELECT b.exp_id, CAST(m.mde AS DOUBLE) AS mde, b.p1, p1 + mde AS p2 FROM base b CROSS JOIN (VALUES (0.01), (0.02), (0.03), (0.05)) m(mde)),
 effect AS (SELECT *, CASE WHEN p1 IS NOT NULL AND p2 >= 0 AND p2 <= 1 THEN 2 * asin(sqrt(p2)) - 2 * asin(sqrt(p1)) END AS h FROM grid),
 sized AS (SELECT exp_id, mde, p1, p2, CAST(CASE WHEN h <> 0 THEN floor(power(2.801581787013578 / h, 2) * 2) END AS BIGINT) AS n1 FROM effect),

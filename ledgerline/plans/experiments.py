@@ -90,7 +90,9 @@ def experiment_readout(spark: SparkSession, root: str) -> DataFrame:
 def _baseline(spark: SparkSession, root: str) -> DataFrame:
     checkpoint_root(spark)
     summary = _summary(spark, root).checkpoint()
-    return summary.where(F.col("exp_arm") == "a").select("exp_id", F.col("conversion_rate").alias("p1"))
+    rates = summary.where(F.col("exp_arm") == "a").select("exp_id", F.col("conversion_rate").alias("p1"))
+    # Every experiment gets a plan; one without an arm 'a' has no baseline, so its sizes are NULL.
+    return summary.select("exp_id").distinct().join(rates, "exp_id", "left")
 
 
 def _sizes(spark: SparkSession, root: str, relative: bool) -> DataFrame:
