@@ -85,7 +85,7 @@ def _arms(summary: DataFrame, columns: Sequence[str]) -> DataFrame:
     return both.groupBy("exp_id").agg(*aggs, *seen).where((F.col("has_a") == 1) & (F.col("has_b") == 1)).drop("has_a", "has_b")
 
 
-def _verdict(p: Column, alpha: float = ALPHA) -> Column:
+def _reject_flag(p: Column, alpha: float = ALPHA) -> Column:
     return F.when(p.isNotNull(), p < F.lit(alpha))
 
 
@@ -97,7 +97,7 @@ def ttest_one_sample(summary: DataFrame, mu: float = 30.0, alpha: float = ALPHA)
     df = (n - 1).cast("double")
     rows = summary.where(n > 0).select("exp_id", "exp_arm", n.alias("n"), mean.alias("mean"), t.alias("t"), df.alias("df"))
     p = t_test_p_value(F.col("t"), F.col("df"))
-    return rows.select("*", p.alias("p_value")).select("*", _verdict(F.col("p_value"), alpha).alias("reject"))
+    return rows.select("*", p.alias("p_value")).select("*", _reject_flag(F.col("p_value"), alpha).alias("reject"))
 
 
 def ttest_two_sample(summary: DataFrame, equal_var: bool = True, alpha: float = ALPHA) -> DataFrame:
@@ -127,7 +127,7 @@ def ttest_two_sample(summary: DataFrame, equal_var: bool = True, alpha: float =
         df.alias("df"),
     )
     p = t_test_p_value(F.col("t"), F.col("df"))
-    return rows.select("*", p.alias("p_value")).select("*", _verdict(F.col("p_value"), alpha).alias("reject"))
+    return rows.select("*", p.alias("p_value")).select("*", _reject_flag(F.col("p_value"), alpha).alias("reject"))
 
 
 def ztest_proportions(summary: DataFrame, alpha: float = ALPHA) -> DataFrame:
@@ -147,7 +147,7 @@ def ztest_proportions(summary: DataFrame, alpha: float = ALPHA) -> DataFrame:
         z.alias("z"),
     )
     pv = z_test_p_value(F.col("z"))
-    return rows.select("*", pv.alias("p_value")).select("*", _verdict(F.col("p_value"), alpha).alias("reject"))
+    return rows.select("*", pv.alias("p_value")).select("*", _reject_flag(F.col("p_value"), alpha).alias("reject"))
 
 
 def paired_differences(rows: DataFrame, before: tuple[str, str], after: tuple[str, str]) -> DataFrame:
@@ -174,7 +174,7 @@ def ttest_paired(pairs: DataFrame, alpha: float = ALPHA) -> DataFrame:
     t = F.when(ok, F.col("mean_diff") / (F.col("s_d") / F.sqrt(n.cast("double"))))
     rows = agg.select("exp_id", "n_pairs", "mean_diff", t.alias("t"), (n - 1).cast("double").alias("df"))
     p = t_test_p_value(F.col("t"), F.col("df"))
-    return rows.select("*", p.alias("p_value")).select("*", _verdict(F.col("p_value"), alpha).alias("reject"))
+    return rows.select("*", p.alias("p_value")).select("*", _reject_flag(F.col("p_value"), alpha).alias("reject"))
 
 
 def _power_d(alpha: float, power: float) -> float:

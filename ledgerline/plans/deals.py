@@ -158,10 +158,6 @@ def prepare_requests(spark: SparkSession, requests: DataFrame, root: str, rules:
     return outcome, candidates
 
 
-def spark_of(df: DataFrame) -> SparkSession:
-    return df.sparkSession
-
-
 STANDING_COLUMNS = ["request_id", "crm_deal_id", "ts", "manager_id", "orgs_in_deal", "unapplied_filters", "day"]
 
 
@@ -174,7 +170,7 @@ def fold_day_requests(outcome: DataFrame, candidates: DataFrame, rules: A.Rules,
     valid = outcome.where(F.col("reject_reason").isNull())
     # Candidates feed the pool rounds and the fold; checkpoint them so each round reads them instead of
     # recomputing validation, billing totals and loads.
-    checkpoint_root(spark_of(outcome))
+    checkpoint_root(outcome.sparkSession)
     candidates = candidates.checkpoint()
     packed = candidates.groupBy("request_id").agg(
         F.collect_list(F.struct("manager_id", "start_m", "end_m", "total", "novice", "pick_key")).alias("candidates")
