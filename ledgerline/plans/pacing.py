@@ -183,11 +183,15 @@ def train_revenue_model(spark: SparkSession, root: str, as_of: str = DEFAULT_AS_
     return results.select("metric", "train_rows", "holdout_rows", "model_mae", "baseline_mae")
 
 
-def pacing_forecast(spark: SparkSession, root: str, as_of: str = DEFAULT_AS_OF, models: str | None = None) -> DataFrame:
+def pacing_forecast(
+    spark: SparkSession, root: str, as_of: str = DEFAULT_AS_OF, models: str | None = None, saved: str | None = None
+) -> DataFrame:
     """Forecast the rest of the reporting month per series, accumulated from the last settled month-to-date value.
 
     One model per metric is fitted on the settled rows of all series and
-    saved in a new version folder under ``models`` for later runs.
+    saved in a new version folder under ``models`` for later runs; with
+    ``saved`` (a version folder written earlier) those models are loaded
+    instead of fitted.
     """
     prepare(spark)
     period = _period(spark, root, as_of)
@@ -196,11 +200,14 @@ def pacing_forecast(spark: SparkSession, root: str, as_of: str = DEFAULT_AS_OF,
     settled = flagged.where("settled").drop("settled")
     horizon = P.forecast_horizon(flagged, p.year, p.month)
     anchors = P.last_settled(settled.where(P.in_month(p.year, p.month)))
-    target = model_dir(spark, models)
+    target = None if saved else model_dir(spark, models)
     predicted = None
     for metric in P.METRIC_COLUMNS:
-        model = FC.fit_revenue_model(settled, metric)
-        model.save(target)
+        if saved:
+            model = FC.RevenueModel.load(spark, saved, metric)
+        else:
+            model = FC.fit_revenue_model(settled, metric)
+            model.save(target)
         scored = model.predict(horizon.where(F.col("metric") == metric))
         predicted = scored if predicted is None else predicted.unionByName(scored)
     return _when_working(FC.accumulate_forecast(predicted, anchors), period)

@@ -81,3 +81,11 @@ def test_chart_keeps_workdays_of_report_and_forecast(spark, sf001):
     for r in forecast_rows:
         assert r["forecast_pct_of_budget"] == round(r["forecast_total"] / float(budgets[(r["segment_id"], r["metric"])]) * 100, 1)
     assert all(r["best_pct_shown"] is None for r in rows if r["is_padded"])
+
+
+def test_forecast_from_saved_models_matches_fresh_fit(spark, sf001):
+    models = tempfile.mkdtemp(prefix="run-")
+    fresh = pacing.pacing_forecast(spark, sf001, models=models)
+    version = os.path.join(models, os.listdir(models)[0])
+    again = pacing.pacing_forecast(spark, sf001, saved=version)
+    assert_same_rows(again, fresh.toPandas())
