@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgerline.functions.calendar import parse_iso_date, weekday
-from ledgerline.functions.numbers import pct_deviation, pct_of_budget
+from ledgerline.functions.numbers import pct_deviation, pct_of_budget, signed_label
 
 SERIES = ["segment_id", "metric"]
 MONEY = "decimal(18,2)"
@@ -239,8 +239,6 @@ def pacing_rows(flagged: DataFrame, budgets: DataFrame, year: int, month: int) -
 
 def headline(report: DataFrame, workdays_in_month: int | None) -> DataFrame:
     """Headline figures of the pacing chart per series, from :func:`pacing_rows`."""
-    from ledgerline.functions.numbers import signed_label
-
     current = F.col("current_total")
     wd = F.col("workday")
     agg = report.groupBy(*SERIES).agg(
