@@ -196,7 +196,11 @@ def pacing_forecast(
     prepare(spark)
     period = _period(spark, root, as_of)
     p = _or_placeholder(period)
-    flagged = P.flag_settled(_series(spark, root))
+    forecast = _forecast(spark, P.flag_settled(_series(spark, root)), p, models, saved)
+    return _when_working(forecast, period)
+
+
+def _forecast(spark: SparkSession, flagged: DataFrame, p: Period, models: str | None, saved: str | None) -> DataFrame:
     settled = flagged.where("settled").drop("settled")
     horizon = P.forecast_horizon(flagged, p.year, p.month)
     anchors = P.last_settled(settled.where(P.in_month(p.year, p.month)))
@@ -210,7 +214,7 @@ def pacing_forecast(
             model.save(target)
         scored = model.predict(horizon.where(F.col("metric") == metric))
         predicted = scored if predicted is None else predicted.unionByName(scored)
-    return _when_working(FC.accumulate_forecast(predicted, anchors), period)
+    return FC.accumulate_forecast(predicted, anchors)
 
 
 def revenue_export_load(spark: SparkSession, root: str) -> DataFrame:
@@ -225,13 +229,18 @@ def revenue_export_load(spark: SparkSession, root: str) -> DataFrame:
     return load_revenue_export(spark, table_path(root, "revenue_daily"), calendar, f"{work}/accepted", f"{work}/quarantine")
 
 
-def pacing_chart(spark: SparkSession, root: str, as_of: str = DEFAULT_AS_OF, models: str | None = None) -> DataFrame:
+def pacing_chart(
+    spark: SparkSession, root: str, as_of: str = DEFAULT_AS_OF, models: str | None = None, saved: str | None = None
+) -> DataFrame:
     """The table behind the pacing chart: per series and workday, actuals, best year, forecast and budget shares."""
     prepare(spark)
+    checkpoint_root(spark)
     period = _period(spark, root, as_of)
     p = _or_placeholder(period)
     budgets = P.month_budgets(read_table(spark, root, "month_budget"), p.year, p.month)
-    report = pacing_report(spark, root, as_of)
-    forecast = pacing_forecast(spark, root, as_of, models)
+    # The report, the model fit and the horizon all read the flagged series; compute it once.
+    flagged = P.flag_settled(_series(spark, root)).checkpoint()
+    report = P.pacing_rows(flagged, budgets, p.year, p.month)
+    forecast = _forecast(spark, flagged, p, models, saved)
     chart = P.attach_forecast(report, forecast, budgets)
     return _when_working(chart, period).orderBy(*P.SERIES, "workday")

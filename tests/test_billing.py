@@ -3,7 +3,6 @@
 import datetime as dt
 import decimal
 
-
 from ledgerline.operators import deals as D
 
 
