@@ -8,6 +8,7 @@ from __future__ import annotations
 
 import datetime as dt
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -21,22 +22,49 @@ VIEW_ORDER = ["view_name", "event_time", "event_date", "prof_id", "event_type",
 
 
 class ViewStore:
-    """Derived views kept as one Parquet table partitioned by (view_name, event_date).
+    """Derived views kept as Parquet partitioned by (view_name, event_date).
 
     Repairs replace whole (view, day) partitions with dynamic partition
     overwrite, so a repair writes only the problem days it reloads.  Rows
     are spread over ``WRITERS`` tasks per partition by a hash salt, so one
     very large view day is not written by a single task.
+
+    A store is either a writable table (``ViewStore(spark, path)``), or a
+    read-only ``base`` plus an overlay table at ``path`` that holds the
+    replaced days (:meth:`over`): then reads take the base without the
+    replaced (view, day) pairs, plus the overlay, and nothing is copied.
     """
 
     WRITERS = 8
 
-    def __init__(self, spark: SparkSession, path: str):
+    def __init__(self, spark: SparkSession, path: str, base: DataFrame | None = None):
         self.spark = spark
         self.path = path
+        self.base = base
+
+    @classmethod
+    def over(cls, spark: SparkSession, base: DataFrame, path: str) -> ViewStore:
+        """A store whose rows are ``base`` with the days replaced so far under ``path``."""
+        return cls(spark, path, base.select(*VIEW_ORDER))
+
+    def _written(self) -> DataFrame | None:
+        try:
+            return self.spark.read.schema(SCHEMAS["view_rows"]).parquet(self.path).select(*VIEW_ORDER)
+        except AnalysisException:
+            return None
 
     def read(self) -> DataFrame:
-        return self.spark.read.schema(SCHEMAS["view_rows"]).parquet(self.path).select(*VIEW_ORDER)
+        written = self._written()
+        if self.base is None:
+            if written is None:
+                raise FileNotFoundError(self.path)
+            return written
+        if written is None:
+            return self.base
+        # Replaced (view, day) pairs number at most views x days, so the key list is broadcast.
+        replaced = written.select("view_name", "event_date").distinct()
+        kept = self.base.join(F.broadcast(replaced), ["view_name", "event_date"], "left_anti")
+        return kept.unionByName(written).select(*VIEW_ORDER)
 
     def replace_days(self, rows: DataFrame) -> None:
         (
@@ -50,7 +78,7 @@ class ViewStore:
 
     @classmethod
     def stage(cls, spark: SparkSession, rows: DataFrame, path: str) -> ViewStore:
-        """Write ``rows`` as a new store at ``path`` (a working copy of read-only view contents)."""
+        """Write ``rows`` as a new writable store at ``path``."""
         rows.select(*VIEW_ORDER).write.mode("errorifexists").partitionBy("view_name", "event_date").parquet(path)
         return cls(spark, path)
 
@@ -115,8 +143,8 @@ def _inputs(spark: SparkSession, root: str):
 
 
 def _staged_store(spark: SparkSession, views: DataFrame, work_dir: str) -> ViewStore:
-    # The view contents in ``root`` are read-only input; repairs go to a working copy.
-    return ViewStore.stage(spark, views, f"{work_dir}/views")
+    # The view contents in ``root`` are read-only input; repaired days go to an overlay beside it.
+    return ViewStore.over(spark, views, f"{work_dir}/views")
 
 
 def checkable_views(spark: SparkSession, root: str) -> DataFrame:

@@ -56,10 +56,14 @@ def test_expected_rows_match_brute_force(spark, sf001):
     assert_same_rows(jobs.expected_view_rows(spark, sf001), expected)
 
 
-def test_repair_laws(spark, sf001):
+@pytest.mark.parametrize("kind", ["table", "overlay"])
+def test_repair_laws(spark, sf001, kind):
     source, views, registry = jobs._inputs(spark, sf001)
     work = jobs.run_dir(spark, "reconcile-test")
-    store = jobs.ViewStore.stage(spark, views, f"{work}/views")
+    if kind == "table":
+        store = jobs.ViewStore.stage(spark, views, f"{work}/views")
+    else:
+        store = jobs.ViewStore.over(spark, views, f"{work}/views")
     first = {r["view_name"]: r for r in jobs.reconcile_views(spark, source, registry, store, work_dir=f"{work}/1").collect()}
     assert any(r["repaired"] for r in first.values())
     assert all(not r["repaired"] for r in first.values() if r["alert_only"])
