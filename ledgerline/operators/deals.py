@@ -74,7 +74,7 @@ def deal_totals(deal_tx: DataFrame) -> DataFrame:
 
 def start_dates(requests: DataFrame) -> DataFrame:
     """Per request, the service start: its start_date text, or the call's own day when the text is blank."""
-    blank = F.col("start_date").isNull() | (F.trim(F.col("start_date")) == "")
+    blank = F.col("start_date").isNull() | (F.regexp_replace(F.col("start_date"), r"\s", "") == "")
     parsed = parse_iso_date(F.col("start_date"))
     rows = requests.dropDuplicates(["request_id"])
     return rows.select(

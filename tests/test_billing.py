@@ -78,3 +78,14 @@ def test_renewal_load_counts_organizations_once(spark):
     got = {(r["month"].month, r["start_month_orgs"], r["end_month_orgs"]) for r in D.renewal_load(plan).collect()}
     assert got == {(12, 1, 0), (3, 0, 1)}
     assert D.eligible_renewals(plan).count() == 3
+
+
+def test_start_text_rules(spark):
+    # Made-up start texts: white space only, padded, single-digit day, impossible date.
+    requests = spark.createDataFrame(
+        [(1, "d", [1], "\t \n", dt.datetime(2026, 12, 3, 5)), (2, "d", [1], " 2026-12-05", dt.datetime(2026, 12, 3)),
+         (3, "d", [1], "2026-12-5", dt.datetime(2026, 12, 3)), (4, "d", [1], "2026-02-30", dt.datetime(2026, 12, 3))],
+        "request_id bigint, crm_deal_id string, managers array<bigint>, start_date string, ts timestamp_ntz",
+    )
+    got = {r["request_id"]: (r["start_date"], r["bad_start_date"]) for r in D.start_dates(requests).collect()}
+    assert got == {1: (dt.date(2026, 12, 3), False), 2: (None, True), 3: (None, True), 4: (None, True)}
