@@ -136,8 +136,11 @@ def pacing_report(spark: SparkSession, root: str, as_of: str = DEFAULT_AS_OF) ->
 
 def pacing_headline(spark: SparkSession, root: str, as_of: str = DEFAULT_AS_OF) -> DataFrame:
     """Per series, the headline figures of the pacing chart."""
-    report = pacing_report(spark, root, as_of)
+    prepare(spark)
     period = _period(spark, root, as_of)
+    p = _or_placeholder(period)
+    budgets = P.month_budgets(read_table(spark, root, "month_budget"), p.year, p.month)
+    report = _when_working(P.pacing_rows(P.flag_settled(_series(spark, root)), budgets, p.year, p.month), period)
     return P.headline(report, period.workdays if period else None)
 
 

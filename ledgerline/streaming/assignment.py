@@ -68,13 +68,14 @@ def run_assignment_stream(
     checkpoint: str,
     seed: str,
     rules: Rules | None = None,
-    max_files_per_trigger: int | None = None,
+    max_files_per_trigger: int | None = 1000,
 ) -> None:
     """Assign every request file available under ``source`` and stop (an ``availableNow`` trigger).
 
     ``root`` holds the static tables (deals, billing, portfolio, renewal plan,
-    account log); ``log`` is the standing assignment log.  Run again with the
-    same ``checkpoint`` to process files that arrived since.
+    account log); ``log`` is the standing assignment log.  A backlog is taken
+    in micro-batches of at most ``max_files_per_trigger`` files.  Run again
+    with the same ``checkpoint`` to process files that arrived since.
     """
     reader = spark.readStream.schema(SCHEMAS["deal_requests"])
     if max_files_per_trigger:

@@ -61,13 +61,14 @@ def run_hourly_counts(
     source: str,
     sink: str,
     checkpoint: str,
-    max_files_per_trigger: int | None = None,
+    max_files_per_trigger: int | None = 1000,
     lateness: str = LATENESS,
 ) -> None:
     """Process every event file available under ``source`` and stop (an ``availableNow`` trigger).
 
-    Run it again with the same ``checkpoint`` to pick up files that arrived
-    since; the sink then holds the counts over all files seen.
+    A backlog is taken in micro-batches of at most ``max_files_per_trigger``
+    files.  Run it again with the same ``checkpoint`` to pick up files that
+    arrived since; the sink then holds the counts over all files seen.
     """
     reader = spark.readStream.schema(SCHEMAS["stat_events"])
     if source.endswith(".parquet"):
