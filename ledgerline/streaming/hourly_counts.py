@@ -17,6 +17,8 @@ from ledgerline.sources import SCHEMAS
 
 LATENESS = "72 hours"
 KEYS = ["event_date", "hour", "event_type"]
+STATE_STORE = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+STATE_STORE_KEY = "spark.sql.streaming.stateStore.providerClass"
 
 
 def hourly_updates(events: DataFrame, lateness: str = LATENESS) -> DataFrame:
@@ -70,6 +72,11 @@ def run_hourly_counts(
     files.  Run it again with the same ``checkpoint`` to pick up files that
     arrived since; the sink then holds the counts over all files seen.
     """
+    # The de-duplication state holds every event id of the last 72 hours; keep it in RocksDB (on disk)
+    # rather than in executor memory, unless the session names a state store already.
+    default_store = "org.apache.spark.sql.execution.streaming.state.HDFSBackedStateStoreProvider"
+    if spark.conf.get(STATE_STORE_KEY, default_store) == default_store:
+        spark.conf.set(STATE_STORE_KEY, STATE_STORE)
     reader = spark.readStream.schema(SCHEMAS["stat_events"])
     if source.endswith(".parquet"):
         # The file source lists folders; a one-character glob makes a single file its own listing.
