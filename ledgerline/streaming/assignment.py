@@ -35,7 +35,8 @@ def _process_batch(spark: SparkSession, root: str, log: str, seed: str, rules: R
         done = _read_or_none(spark, outcomes_path)
         if done is not None:
             # Requests recorded by an earlier batch are repeated deliveries; this batch's own are recomputed.
-            seen = done.where(F.col("batch_id") != batch_id).select("request_id")
+            mine = batch.select("request_id")
+            seen = done.where(F.col("batch_id") != batch_id).select("request_id").join(mine, "request_id", "left_semi")
             batch = batch.join(seen, "request_id", "left_anti")
         outcome, candidates = prepare_requests(spark, batch, root, rules, seed)
         days = outcome.select("day").distinct()
