@@ -129,3 +129,26 @@ def test_messages(spark):
     assert got["missing"] == (["w"], "Missing data in w for 1 day")
     clear = R.alert_messages(problems.limit(0)).collect()
     assert [(r["kind"], r["views"], r["text"]) for r in clear] == [("all_clear", [], "All views are up to date")]
+
+
+def test_alerts_are_appended_to_the_outbox(spark, sf001):
+    outbox = jobs.outbox_path(spark)
+    before = spark.read.parquet(outbox).count() if _exists(spark, outbox) else 0
+    messages = jobs.reconciliation_alerts(spark, sf001).collect()
+    after = spark.read.parquet(outbox)
+    assert after.count() == before + len(messages)
+    problems = jobs.problem_days(spark, sf001).collect()
+    expected = set()
+    if any(not p["alert_only"] for p in problems):
+        expected.add("reloaded")
+    if any(p["alert_only"] for p in problems):
+        expected.add("missing")
+    assert {r["kind"] for r in messages} == (expected or {"all_clear"})
+
+
+def _exists(spark, path):
+    try:
+        spark.read.parquet(path)
+        return True
+    except Exception:
+        return False
