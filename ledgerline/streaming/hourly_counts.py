@@ -101,3 +101,13 @@ def current_counts(spark: SparkSession, sink: str) -> DataFrame:
     return rows.groupBy(*KEYS).agg(latest.alias("v")).select(
         *KEYS, F.col("v.events").cast("bigint").alias("events"), F.col("v.value_sum").alias("value_sum")
     )
+
+
+def compact_counts(spark: SparkSession, sink: str, target: str) -> DataFrame:
+    """Write the sink's current counts as a new table at ``target`` and return it.
+
+    The sink gains one partition per micro-batch; a compacted copy keeps reads
+    of the current counts to one row per hour, however long the stream runs.
+    """
+    current_counts(spark, sink).write.mode("errorifexists").partitionBy("event_date").parquet(target)
+    return spark.read.parquet(target).select(*KEYS, "events", "value_sum")

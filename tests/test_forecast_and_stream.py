@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from ledgerline.plans import deals, pacing, reference_sql
 from ledgerline.sources import read_table
-from ledgerline.streaming.hourly_counts import current_counts, run_hourly_counts
+from ledgerline.streaming.hourly_counts import compact_counts, current_counts, run_hourly_counts
 from support import assert_same_rows, run_sql
 
 
@@ -56,7 +56,9 @@ def test_stream_survives_restart_without_double_counting(spark, sf0001):
             run_hourly_counts(spark, source, sink, checkpoint, max_files_per_trigger=1)
     # One more restart with no new files writes nothing new.
     run_hourly_counts(spark, source, sink, checkpoint)
-    assert_same_rows(current_counts(spark, sink), run_sql(sf0001, reference_sql("hourly_counts_stream")))
+    expected = run_sql(sf0001, reference_sql("hourly_counts_stream"))
+    assert_same_rows(current_counts(spark, sink), expected)
+    assert_same_rows(compact_counts(spark, sink, f"{work}/compacted"), expected)
 
 
 def test_approximate_renewal_load_within_five_percent(spark, sf001):
