@@ -132,4 +132,4 @@ def write_order(mixed: DataFrame, seed: int = 17) -> DataFrame:
     """The mixture itself: each drawn document's row once per draw, in whole, by shard and shuffled inside it."""
     drawn = mixed.select("row", F.explode("draws").alias("draw"))
     key = F.xxhash64(F.lit(seed + 1), F.col("draw.copy"), F.col("row"))
-    return drawn.repartitionByRange("draw.shard", key).sortWithinPartitions("draw.shard", key).select("row.*")
+    return drawn.repartition("draw.shard").sortWithinPartitions("draw.shard", key).select("row.*")

@@ -115,3 +115,10 @@ def judge(measured: DataFrame, rules: tuple[Rule, ...] = RULES, base: tuple[Rule
     for rule in base:
         base_failed = base_failed | ~rule.passes()
     return measured.withColumns({"base_failed": base_failed, "failed_rules": failed, "kept": F.size(failed) == 0})
+
+
+def filter_documents(documents: DataFrame, text_column: str = "text") -> DataFrame:
+    """The documents that :func:`judge` keeps, with all their columns."""
+    judged = judge(measures(documents.select(F.struct("*").alias("row"), text_column), "row", text_column))
+    # The row number stops Spark from moving the filter below the measures, which would compute them many times.
+    return judged.withColumn("number", F.monotonically_increasing_id()).filter(F.col("kept") & (F.col("number") >= 0)).select("row.*")
