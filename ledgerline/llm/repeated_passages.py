@@ -25,8 +25,8 @@ from ledgerline.operators.filters import maybe_in
 from ledgerline.session import prepare, run_dir
 
 LENGTH = 400
-#: Bytes of the substrings whose smallest hash is the anchor.
-GRAM = 32
+#: Bytes of the substrings whose smallest hash is the anchor; short ones bring unrelated passages together.
+GRAM = 160
 #: Stretches in a shard; one has about 600 bytes.
 SHARD_STRETCHES = 3000
 PIECE = 1 << 21
@@ -140,11 +140,11 @@ def common_prefixes(data: np.ndarray, order: np.ndarray, rank: np.ndarray, start
 
 def repeats(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Of the passages of several texts: the place in its text, the text's number, and a number for equal ones."""
-    data = np.frombuffer(b"".join(texts), np.uint8)
-    sizes = np.array([len(t) for t in texts])
-    starts, counts = np.cumsum(sizes) - sizes, sizes - LENGTH + 1
+    data = np.frombuffer(b"".join(t + b"\xff" for t in texts), np.uint8)  # UTF-8 has no such byte
+    sizes = np.array([len(t) + 1 for t in texts])
+    starts, counts = np.cumsum(sizes) - sizes, sizes - LENGTH
     order, rank = suffix_array(data)
-    prefix = common_prefixes(data, order, rank, starts, sizes)
+    prefix = common_prefixes(data, order, rank, starts, counts)
     owner = np.repeat(np.arange(len(texts)), sizes)
     group = np.cumsum(prefix[order] < LENGTH)
     place = order - starts[owner[order]]
