@@ -22,6 +22,8 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from ledgerline.operators.components import connected_components
+
 
 @dataclass(frozen=True)
 class Rules:
@@ -63,13 +65,13 @@ FOLD_SCHEMA = (
 
 def candidate_rows(
     requests: DataFrame,
-    portfolio: DataFrame,
+    holdings: DataFrame,
     renewal_load: DataFrame,
     first_log: DataFrame,
     rules: Rules,
     seed: str,
 ) -> DataFrame:
-    """One row per (request, distinct candidate with a portfolio row) with its static loads.
+    """One row per (request, distinct candidate with a row of holdings) with its static loads.
 
     ``requests`` carries request_id, crm_deal_id, managers, day, start_date
     and end_date; ``renewal_load`` is keyed by (pm_id, month) and
@@ -81,7 +83,7 @@ def candidate_rows(
         "request_id", "crm_deal_id", "day", "start_date", "end_date",
         F.explode(F.array_distinct("managers")).alias("manager_id"),
     ).where(F.col("manager_id").isNotNull())
-    held = portfolio.select(F.col("account_id").alias("manager_id"), F.coalesce(F.col("orgs"), F.lit(0)).alias("total"))
+    held = holdings.select(F.col("account_id").alias("manager_id"), F.coalesce(F.col("orgs"), F.lit(0)).alias("total"))
     starts = renewal_load.select(F.col("pm_id").alias("manager_id"), F.col("month").alias("_sm"), F.col("start_month_orgs").alias("start_m"))
     ends = renewal_load.select(F.col("pm_id").alias("manager_id"), F.col("month").alias("_em"), F.col("end_month_orgs").alias("end_m"))
     rows = (
@@ -105,25 +107,17 @@ def candidate_rows(
     )
 
 
-def manager_pools(edges: DataFrame, checkpoint: bool = True) -> DataFrame:
+def manager_pools(edges: DataFrame) -> DataFrame:
     """Per (day, request), a pool id: requests of a day linked by shared managers get the same id.
 
-    Label propagation over the request-manager graph: each round gives a
-    manager the smallest label of its requests and a request the smallest
-    label of its managers, until no label changes.  Teams that never overlap
-    converge in one round.  Each round's labels are checkpointed, which cuts
-    the lineage the loop would otherwise grow.
+    The id is the smallest manager that the request's managers are linked
+    with on that day, through any chain of requests.
     """
-    labels = edges.groupBy("day", "request_id").agg(F.min("manager_id").alias("pool"))
-    while True:
-        per_manager = edges.join(labels, ["day", "request_id"]).groupBy("day", "manager_id").agg(F.min("pool").alias("pool"))
-        updated = edges.join(per_manager, ["day", "manager_id"]).groupBy("day", "request_id").agg(F.min("pool").alias("pool"))
-        if checkpoint:
-            updated = updated.checkpoint()
-        changed = updated.join(labels.withColumnRenamed("pool", "_old"), ["day", "request_id"]).where(F.col("pool") != F.col("_old"))
-        if changed.limit(1).count() == 0:
-            return updated
-        labels = updated
+    first = edges.groupBy("day", "request_id").agg(F.min("manager_id").alias("first"))
+    node, low = F.struct("day", "manager_id"), F.struct("day", F.col("first").alias("manager_id"))
+    linked = connected_components(edges.join(first, ["day", "request_id"]).select(node.alias("a"), low.alias("b")), "a", "b")
+    pools = first.withColumn("node", low).join(linked, "node", "left")
+    return pools.select("day", "request_id", F.coalesce("component.manager_id", "first").alias("pool")).checkpoint()
 
 
 def fold_requests(rules: Rules):
@@ -187,3 +181,4 @@ def fold_requests(rules: Rules):
 def fold_assignments(prepared: DataFrame, rules: Rules) -> DataFrame:
     """Fold every (day, pool) of ``prepared`` (one row per request with its candidate array) in call order."""
     return prepared.groupBy("day", "pool").applyInPandas(fold_requests(rules), FOLD_SCHEMA)
+

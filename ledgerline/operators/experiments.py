@@ -25,11 +25,11 @@ SUCCESS_EVENT = "booking"
 
 
 def experiment_rows(events: DataFrame) -> DataFrame:
-    """Rows inside an experiment, each delivered event once."""
+    """Rows inside an experiment, each delivered event once; repeated deliveries are copies of the whole row."""
     rows = events.where(F.col("exp_id").isNotNull() & F.col("exp_arm").isNotNull()).select(
         "event_id", "exp_id", "exp_arm", "user_id", "event_type", "value", "event_date"
     )
-    return rows.dropDuplicates(["event_id"])
+    return rows.distinct()
 
 
 def value_sample(rows: DataFrame) -> Column:
@@ -40,40 +40,35 @@ def value_sample(rows: DataFrame) -> Column:
 def group_summary(rows: DataFrame) -> DataFrame:
     """Per experiment arm: events, users, converted users, conversion, and the value sample's moments.
 
-    One pass: rows are first reduced per (experiment, arm, user) to counts,
-    sums and sums of squares (partial aggregation collapses the anonymous
-    NULL user, the largest group, on the map side), then merged per arm.
+    Users are reduced per (experiment, arm, user) first; partial aggregation
+    collapses the anonymous NULL user, the largest group, on the map side.
+    The sample's mean and variance come from the values themselves, so a
+    constant sample has a variance of exactly 0.
     """
     arm = ["exp_id", "exp_arm"]
     value = value_sample(rows)
-    per_user = rows.groupBy(*arm, "user_id").agg(
-        F.count(F.lit(1)).alias("_events"),
-        F.count(value).alias("_n"),
-        F.sum(value).alias("_s"),
-        F.sum(value * value).alias("_ss"),
-        F.max((F.col("event_type") == SUCCESS_EVENT).cast("int")).alias("_conv"),
+    values = rows.groupBy(*arm).agg(
+        F.count(F.lit(1)).alias("events"),
+        F.count(value).alias("n_values"),
+        F.avg(value).alias("mean_value"),
+        F.when(F.count(value) >= 2, F.var_samp(value)).alias("var_value"),
     )
+    booked = (F.col("event_type") == SUCCESS_EVENT).cast("int")
+    per_user = rows.groupBy(*arm, "user_id").agg(F.max(booked).alias("_conv"))
     known = F.col("user_id").isNotNull()
-    per_arm = per_user.groupBy(*arm).agg(
-        F.sum("_events").alias("events"),
+    users = per_user.groupBy(*arm).agg(
         F.count_if(known).alias("users"),
         F.coalesce(F.sum(F.when(known, F.col("_conv"))), F.lit(0)).cast("bigint").alias("converted"),
-        F.sum("_n").alias("n_values"),
-        F.sum("_s").alias("_s"),
-        F.sum("_ss").alias("_ss"),
     )
-    n = F.col("n_values").cast("double")
-    mean = F.try_divide(F.col("_s"), n)
-    var = F.when(F.col("n_values") >= 2, F.greatest((F.col("_ss") - F.col("_s") * F.col("_s") / n) / (n - 1), F.lit(0.0)))
-    return per_arm.select(
+    return values.join(users, arm).select(
         *arm,
-        F.col("events").cast("bigint").alias("events"),
-        F.col("users").cast("bigint").alias("users"),
+        "events",
+        "users",
         "converted",
         F.try_divide(F.col("converted").cast("double"), F.col("users").cast("double")).alias("conversion_rate"),
-        F.col("n_values").cast("bigint").alias("n_values"),
-        mean.alias("mean_value"),
-        var.alias("var_value"),
+        "n_values",
+        "mean_value",
+        "var_value",
     )
 
 
@@ -213,6 +208,7 @@ def monthly_traffic(events: DataFrame, first_day: str, last_day: str) -> DataFra
     """Distinct users per experiment (either arm) with rows in [first_day, last_day]."""
     rows = events.where(
         F.col("exp_id").isNotNull()
+        & F.col("exp_arm").isNotNull()
         & F.col("user_id").isNotNull()
         & F.col("event_date").between(F.lit(first_day).cast("date"), F.lit(last_day).cast("date"))
     )

@@ -220,7 +220,7 @@ def assign_deals(spark: SparkSession, root: str, seed: str = ASSIGNMENT_SEED, ru
     """Per request, in call order within its day: the chosen manager, the deal's size and term, and skipped rules.
 
     A request that fails validation, has an invalid billing payload or
-    start date, or has no candidate with a portfolio row gets a
+    start date, or has no candidate with a row of holdings gets a
     ``reject_reason`` and leaves the day's loads unchanged.  A later request
     for the same deal on the same day replaces the earlier assignment, which
     is then marked ``superseded``.  The pick among equal candidates is a

@@ -23,7 +23,7 @@ effect AS (SELECT *, CASE WHEN p1 IS NOT NULL AND p2 >= 0 AND p2 <= 1 THEN 2 * a
 sized AS (SELECT exp_id, mde, p1, p2, CAST(CASE WHEN h <> 0 THEN floor(power(2.801581787013578 / h, 2) * 2) END AS BIGINT) AS n1 FROM effect),
 traffic AS (
   SELECT exp_id, count(DISTINCT user_id) AS traffic FROM stat_events
-  WHERE exp_id IS NOT NULL AND user_id IS NOT NULL AND event_date BETWEEN DATE '2026-12-02' AND DATE '2026-12-31'
+  WHERE exp_id IS NOT NULL AND exp_arm IS NOT NULL AND user_id IS NOT NULL AND event_date BETWEEN DATE '2026-12-02' AND DATE '2026-12-31'
   GROUP BY exp_id)
 SELECT s.exp_id, s.mde, s.n1 + s.n1 AS total, CAST(coalesce(t.traffic, 0) AS BIGINT) AS traffic,
        CAST(CASE WHEN coalesce(t.traffic, 0) > 0 AND s.n1 IS NOT NULL THEN round_even((s.n1 + s.n1) / (t.traffic / 30.0), 0) END AS BIGINT) AS days

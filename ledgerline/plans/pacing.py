@@ -170,7 +170,7 @@ def train_revenue_model(spark: SparkSession, root: str, as_of: str = DEFAULT_AS_
     period = _period(spark, root, as_of)
     p = period or Period(as_of, 0, int(as_of[:4]), int(as_of[5:7]), None)
     hold_year, hold_month = p.previous
-    settled = P.settled_rows(_series(spark, root))
+    settled = P.settled_rows(_series(spark, root)).checkpoint()
     holdout_start = F.make_date(F.lit(hold_year), F.lit(hold_month), F.lit(1))
     train = settled.where(F.col("day") < holdout_start)
     holdout = settled.where(P.in_month(hold_year, hold_month))
@@ -199,7 +199,7 @@ def pacing_forecast(
     prepare(spark)
     period = _period(spark, root, as_of)
     p = _or_placeholder(period)
-    forecast = _forecast(spark, P.flag_settled(_series(spark, root)), p, models, saved)
+    forecast = _forecast(spark, P.flag_settled(_series(spark, root)).checkpoint(), p, models, saved)
     return _when_working(forecast, period)
 
 

@@ -25,9 +25,9 @@ class ViewStore:
     """Derived views kept as Parquet partitioned by (view_name, event_date).
 
     Repairs replace whole (view, day) partitions with dynamic partition
-    overwrite, so a repair writes only the problem days it reloads.  Rows
-    are spread over ``WRITERS`` tasks per partition by a hash salt, so one
-    very large view day is not written by a single task.
+    overwrite, so a repair writes only the problem days it reloads.  Adaptive
+    execution sizes the writing tasks: a large view day is split, small ones
+    share a task.
 
     A store is either a writable table (``ViewStore(spark, path)``), or a
     read-only ``base`` plus an overlay table at ``path`` that holds the
@@ -35,8 +35,6 @@ class ViewStore:
     replaced (view, day) pairs, plus the overlay, and nothing is copied.
     """
 
-    WRITERS = 8
-
     def __init__(self, spark: SparkSession, path: str, base: DataFrame | None = None):
         self.spark = spark
         self.path = path
@@ -50,7 +48,9 @@ class ViewStore:
     def _written(self) -> DataFrame | None:
         try:
             return self.spark.read.schema(SCHEMAS["view_rows"]).parquet(self.path).select(*VIEW_ORDER)
-        except AnalysisException:
+        except AnalysisException as error:
+            if error.getCondition() != "PATH_NOT_FOUND":
+                raise
             return None
 
     def read(self) -> DataFrame:
@@ -61,15 +61,14 @@ class ViewStore:
             return written
         if written is None:
             return self.base
-        # Replaced (view, day) pairs number at most views x days, so the key list is broadcast.
         replaced = written.select("view_name", "event_date").distinct()
-        kept = self.base.join(F.broadcast(replaced), ["view_name", "event_date"], "left_anti")
+        kept = self.base.join(replaced, ["view_name", "event_date"], "left_anti")
         return kept.unionByName(written).select(*VIEW_ORDER)
 
     def replace_days(self, rows: DataFrame) -> None:
         (
             rows.select(*VIEW_ORDER)
-            .repartition("view_name", "event_date", F.pmod(F.xxhash64(*VIEW_ORDER), F.lit(self.WRITERS)))
+            .hint("rebalance", "view_name", "event_date")
             .write.mode("overwrite")
             .option("partitionOverwriteMode", "dynamic")
             .partitionBy("view_name", "event_date")
@@ -122,7 +121,8 @@ def reconcile_views(
     }
     if to_reload:
         store.replace_days(R.expected_rows(source, specs, to_reload))
-    append_messages(R.alert_messages(problems), outbox or outbox_path(spark))
+    if not problems.isEmpty():  # an all-clear is no news
+        append_messages(R.alert_messages(problems), outbox or outbox_path(spark))
 
     views = R.checkable_views(registry).select(F.col("name").alias("view_name"), "alert_only")
     summary = views.join(problems.drop("alert_only"), "view_name", "left")
@@ -142,9 +142,9 @@ def _inputs(spark: SparkSession, root: str):
     return read_table(spark, root, "stat_events"), read_table(spark, root, "view_rows"), read_table(spark, root, "view_registry")
 
 
-def _staged_store(spark: SparkSession, views: DataFrame, work_dir: str) -> ViewStore:
+def _staged_store(spark: SparkSession, views: DataFrame, work_dir: str, store: str | None) -> ViewStore:
     # The view contents in ``root`` are read-only input; repaired days go to an overlay beside it.
-    return ViewStore.over(spark, views, f"{work_dir}/views")
+    return ViewStore.over(spark, views, store or f"{work_dir}/views")
 
 
 def checkable_views(spark: SparkSession, root: str) -> DataFrame:
@@ -195,18 +195,29 @@ def reconciliation_alerts(spark: SparkSession, root: str, as_of: str = DEFAULT_A
     return messages
 
 
-def repair_drifted_views(spark: SparkSession, root: str, as_of: str = DEFAULT_AS_OF, days_back: int = DAYS_BACK) -> DataFrame:
-    """The whole view contents after reloading the problem days of every repairable view."""
+def repair_drifted_views(
+    spark: SparkSession, root: str, as_of: str = DEFAULT_AS_OF, days_back: int = DAYS_BACK, store: str | None = None, outbox: str | None = None
+) -> DataFrame:
+    """The whole view contents after reloading the problem days of every repairable view.
+
+    Repaired days stay in the folder ``store``, where later runs find them; without it each run starts from the
+    view contents in ``root``.
+    """
     source, views, registry = _inputs(spark, root)
     work_dir = run_dir(spark, "reconcile")
-    store = _staged_store(spark, views, work_dir)
-    reconcile_views(spark, source, registry, store, as_of, days_back, work_dir=work_dir)
-    return store.read()
+    held = _staged_store(spark, views, work_dir, store)
+    reconcile_views(spark, source, registry, held, as_of, days_back, outbox, work_dir)
+    return held.read()
 
 
-def reconcile_and_repair_views(spark: SparkSession, root: str, as_of: str = DEFAULT_AS_OF, days_back: int = DAYS_BACK) -> DataFrame:
-    """Per checkable view: the problem days found, and whether they were reloaded."""
+def reconcile_and_repair_views(
+    spark: SparkSession, root: str, as_of: str = DEFAULT_AS_OF, days_back: int = DAYS_BACK, store: str | None = None, outbox: str | None = None
+) -> DataFrame:
+    """Per checkable view: the problem days found, and whether they were reloaded.
+
+    ``store`` and ``outbox`` name lasting folders for repaired days and messages, as in :func:`repair_drifted_views`.
+    """
     source, views, registry = _inputs(spark, root)
     work_dir = run_dir(spark, "reconcile")
-    store = _staged_store(spark, views, work_dir)
-    return reconcile_views(spark, source, registry, store, as_of, days_back, work_dir=work_dir)
+    held = _staged_store(spark, views, work_dir, store)
+    return reconcile_views(spark, source, registry, held, as_of, days_back, outbox, work_dir)

@@ -3,10 +3,10 @@
 Each micro-batch is folded with the batch job's operators, starting from
 the assignments already standing in the day's log, so every request sees the
 day's earlier picks, a same-day repeat replaces its entry, and loads start
-from zero on a new day.  The log is rewritten per touched day by dynamic
-partition overwrite, and the batch's outcomes go to a partition named by
-batch id.  A batch re-run after a restart first sets aside what it wrote
-before, so it recomputes the same result instead of counting twice.
+from zero on a new day.  The log keeps the state of each touched day after
+every batch, in partitions by day and batch id.  A batch starts from the
+latest state that an earlier batch left, so running it again after a restart
+gives the same result.
 """
 
 from __future__ import annotations
@@ -23,10 +23,18 @@ from ledgerline.sources import SCHEMAS
 def _read_or_none(spark: SparkSession, path: str) -> DataFrame | None:
     try:
         return spark.read.parquet(path)
-    except AnalysisException:
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
         return None
 
 
+def _latest(states: DataFrame) -> DataFrame:
+    """The assignments that stand after the last batch of each day."""
+    last = states.groupBy("day").agg(F.max("batch_id").alias("batch_id"))
+    return states.join(last, ["day", "batch_id"]).where("standing").select(*STANDING_COLUMNS)
+
+
 def _process_batch(spark: SparkSession, root: str, log: str, seed: str, rules: Rules):
     outcomes_path = f"{log}.requests"
 
@@ -36,14 +44,13 @@ def _process_batch(spark: SparkSession, root: str, log: str, seed: str, rules: R
         if done is not None:
             # Requests recorded by an earlier batch are repeated deliveries; this batch's own are recomputed.
             mine = batch.select("request_id")
-            seen = done.where(F.col("batch_id") != batch_id).select("request_id").join(mine, "request_id", "left_semi")
+            seen = done.where(F.col("batch_id") < batch_id).select("request_id").join(mine, "request_id", "left_semi")
             batch = batch.join(seen, "request_id", "left_anti")
         outcome, candidates = prepare_requests(spark, batch, root, rules, seed)
         days = outcome.select("day").distinct()
         standing = _read_or_none(spark, log)
         if standing is not None:
-            mine = batch.select("request_id")
-            standing = standing.join(days, "day", "left_semi").join(mine, "request_id", "left_anti").select(*STANDING_COLUMNS)
+            standing = _latest(standing.where(F.col("batch_id") < batch_id).join(days, "day", "left_semi"))
         folded = fold_day_requests(outcome, candidates, rules, standing)
         staged = f"{log}.staging/batch_id={batch_id}"
         folded.write.mode("overwrite").parquet(staged)
@@ -53,9 +60,9 @@ def _process_batch(spark: SparkSession, root: str, log: str, seed: str, rules: R
             .write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("batch_id").parquet(outcomes_path)
         )
         (
-            rows.where(F.col("manager_id").isNotNull() & ~F.col("superseded"))
-            .select(*STANDING_COLUMNS)
-            .write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("day").parquet(log)
+            rows.withColumn("standing", F.col("manager_id").isNotNull() & ~F.col("superseded"))
+            .select(*STANDING_COLUMNS, "standing", F.lit(batch_id).alias("batch_id"))
+            .write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("day", "batch_id").parquet(log)
         )
 
     return process
@@ -73,7 +80,7 @@ def run_assignment_stream(
 ) -> None:
     """Assign every request file available under ``source`` and stop (an ``availableNow`` trigger).
 
-    ``root`` holds the static tables (deals, billing, portfolio, renewal plan,
+    ``root`` holds the static tables (deals, billing, holdings, renewal plan,
     account log); ``log`` is the standing assignment log.  A backlog is taken
     in micro-batches of at most ``max_files_per_trigger`` files.  Run again
     with the same ``checkpoint`` to process files that arrived since.
@@ -95,7 +102,7 @@ def assignment_outcomes(spark: SparkSession, log: str) -> DataFrame:
     """Every request's latest outcome, with ``superseded`` taken from the standing log."""
     outcomes = spark.read.parquet(f"{log}.requests")
     latest = outcomes.groupBy("request_id").agg(F.max("batch_id").alias("batch_id")).join(outcomes, ["request_id", "batch_id"])
-    standing = spark.read.parquet(log).select("request_id", F.lit(True).alias("_standing"))
+    standing = _latest(spark.read.parquet(log)).select("request_id", F.lit(True).alias("_standing"))
     out = latest.join(standing, "request_id", "left")
     return out.select(
         "request_id", "crm_deal_id", "ts", "day", "manager_id", "orgs_in_deal", "end_date", "unapplied_filters", "reject_reason",

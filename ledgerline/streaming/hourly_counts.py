@@ -1,82 +1,59 @@
 """Hourly event counts as a Structured Streaming job.
 
-Events arrive up to 72 hours after they happen and some are delivered twice.
-The stream drops repeated deliveries with a 72-hour watermark on event time,
-keeps running per-hour counts in state (update mode), and writes each
-micro-batch's updated hours to a Parquet table partitioned by batch id.
-A batch re-run after a restart overwrites its own partition, so nothing is
-counted twice; the current value of an hour is its row from the latest batch.
+Events arrive late, out of order and sometimes twice.  Each micro-batch drops
+the events that an earlier one has stored, stores the rest by event date, and
+adds its counts per hour to a table.  It looks only at the stored ids of the
+dates it touches, so no event is too late to count, in whatever order the
+files are read.  Both tables are partitioned by batch id, and a batch run again
+after a restart overwrites its own partitions, so nothing is counted twice.
 """
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ledgerline.session import checkpoint_root
 from ledgerline.sources import SCHEMAS
 
-LATENESS = "72 hours"
 KEYS = ["event_date", "hour", "event_type"]
-STATE_STORE = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-STATE_STORE_KEY = "spark.sql.streaming.stateStore.providerClass"
 
 
-def hourly_updates(events: DataFrame, lateness: str = LATENESS) -> DataFrame:
-    """Running count of distinct events and sum of their values per (event_date, hour, event_type).
+def _store(rows: DataFrame, batch_id: int, path: str, *partitions: str) -> None:
+    rows = rows.withColumn("batch_id", F.lit(batch_id))
+    rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(*partitions, "batch_id").parquet(path)
 
-    ``events`` is a streaming DataFrame of tracked events.  The watermark is
-    set on event time (as a session-zone timestamp, the zone being UTC), so
-    state for an event id or an hour is dropped once it is 72 hours behind
-    the latest event seen.
-    """
-    timed = events.select(
-        "event_id", "event_date", "event_type", "value", F.col("event_time").cast("timestamp").alias("event_ts")
-    ).withWatermark("event_ts", lateness)
-    once = timed.dropDuplicatesWithinWatermark(["event_id"])
-    counted = once.groupBy(F.window("event_ts", "1 hour").alias("w"), "event_date", "event_type").agg(
-        F.count(F.lit(1)).alias("events"), F.sum("value").alias("value_sum")
-    )
-    return counted.select(
-        "event_date",
-        F.col("w.start").cast("timestamp_ntz").alias("hour"),
-        "event_type",
-        "events",
-        "value_sum",
-    )
 
+def _process_batch(spark: SparkSession, sink: str):
+    seen_path = f"{sink}.events"
 
-def _write_batch(sink: str):
-    def write(batch: DataFrame, batch_id: int) -> None:
-        (
-            batch.withColumn("batch_id", F.lit(batch_id))
-            .write.mode("overwrite")
-            .option("partitionOverwriteMode", "dynamic")
-            .partitionBy("batch_id")
-            .parquet(sink)
-        )
+    def process(batch: DataFrame, batch_id: int) -> None:
+        new = batch.select("event_id", "event_date", "event_type", "value", "event_time").distinct()
+        days = [r[0] for r in new.select("event_date").distinct().collect()]
+        try:
+            seen = spark.read.parquet(seen_path).where(F.col("event_date").isin(days) & (F.col("batch_id") < batch_id))
+            new = new.join(seen.select("event_date", "event_id"), ["event_date", "event_id"], "left_anti")
+        except AnalysisException as error:
+            if error.getCondition() != "PATH_NOT_FOUND":
+                raise
+        new = new.checkpoint()
+        _store(new.select("event_date", "event_id"), batch_id, seen_path, "event_date")
+        hour = F.date_trunc("hour", F.col("event_time").cast("timestamp")).cast("timestamp_ntz")
+        counts = new.groupBy("event_date", hour.alias("hour"), "event_type").agg(F.count(F.lit(1)).alias("events"), F.sum("value").alias("value_sum"))
+        _store(counts, batch_id, sink)
 
-    return write
+    return process
 
 
-def run_hourly_counts(
-    spark: SparkSession,
-    source: str,
-    sink: str,
-    checkpoint: str,
-    max_files_per_trigger: int | None = 1000,
-    lateness: str = LATENESS,
-) -> None:
+def run_hourly_counts(spark: SparkSession, source: str, sink: str, checkpoint: str, max_files_per_trigger: int | None = 1000) -> None:
     """Process every event file available under ``source`` and stop (an ``availableNow`` trigger).
 
     A backlog is taken in micro-batches of at most ``max_files_per_trigger``
-    files.  Run it again with the same ``checkpoint`` to pick up files that
-    arrived since; the sink then holds the counts over all files seen.
+    files; neither their number nor their order changes the counts.  Run it
+    again with the same ``checkpoint`` to pick up files that arrived since.
     """
-    # The de-duplication state holds every event id of the last 72 hours; keep it in RocksDB (on disk)
-    # rather than in executor memory, unless the session names a state store already.
-    default_store = "org.apache.spark.sql.execution.streaming.state.HDFSBackedStateStoreProvider"
-    if spark.conf.get(STATE_STORE_KEY, default_store) == default_store:
-        spark.conf.set(STATE_STORE_KEY, STATE_STORE)
+    checkpoint_root(spark)
     reader = spark.readStream.schema(SCHEMAS["stat_events"])
     if source.endswith(".parquet"):
         # The file source lists folders; a one-character glob makes a single file its own listing.
@@ -84,9 +61,8 @@ def run_hourly_counts(
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
     query = (
-        hourly_updates(reader.parquet(source), lateness)
-        .writeStream.outputMode("update")
-        .foreachBatch(_write_batch(sink))
+        reader.parquet(source)
+        .writeStream.foreachBatch(_process_batch(spark, sink))
         .option("checkpointLocation", checkpoint)
         .trigger(availableNow=True)
         .start()
@@ -95,12 +71,8 @@ def run_hourly_counts(
 
 
 def current_counts(spark: SparkSession, sink: str) -> DataFrame:
-    """The latest value of every hour in the sink table."""
-    rows = spark.read.parquet(sink)
-    latest = F.max_by(F.struct("events", "value_sum"), F.col("batch_id"))
-    return rows.groupBy(*KEYS).agg(latest.alias("v")).select(
-        *KEYS, F.col("v.events").cast("bigint").alias("events"), F.col("v.value_sum").alias("value_sum")
-    )
+    """The counts of every hour, over all batches in the sink table."""
+    return spark.read.parquet(sink).groupBy(*KEYS).agg(F.sum("events").alias("events"), F.sum("value_sum").alias("value_sum"))
 
 
 def compact_counts(spark: SparkSession, sink: str, target: str) -> DataFrame:

@@ -32,8 +32,8 @@ def _tables(spark):
     deals.append(("lost", "lost", "owner", [200], dt.datetime(2026, 11, 1), dt.datetime(2026, 12, 1)))
     _write(spark, root, "crm_deals", deals, "_id string, status string, owner string, transaction_ids array<bigint>, created_at timestamp_ntz, updated_at timestamp_ntz")
     _write(spark, root, "billing_transactions", tx, "id bigint, data string, created_at timestamp_ntz")
-    portfolio = [(1, 130), (2, 10), (3, 0), (4, 137), (5, None), (6, 1)]
-    _write(spark, root, "manager_portfolio", portfolio, "account_id bigint, orgs bigint")
+    holdings = [(1, 130), (2, 10), (3, 0), (4, 137), (5, None), (6, 1)]
+    _write(spark, root, "manager_portfolio", holdings, "account_id bigint, orgs bigint")
     # Manager 2 already starts 18 renewals in December; manager 4 ends 14 in the deals' end month (March).
     plan = [(2, 1000 + i, dt.datetime(2026, 12, 2), dt.datetime(2027, 6, 1), "продление1", "premium_norm") for i in range(18)]
     plan += [(4, 2000 + i, dt.datetime(2026, 10, 2), dt.datetime(2027, 3, 1), "продление2", "reputation") for i in range(14)]
@@ -61,10 +61,10 @@ def _tables(spark):
         (14, "d3", [2], None, day3.replace(hour=11)),
     ]
     _write(spark, root, "deal_requests", requests, "request_id bigint, crm_deal_id string, managers array<bigint>, start_date string, ts timestamp_ntz")
-    return root, orgs, dict(portfolio), log, requests
+    return root, orgs, dict(holdings), log, requests
 
 
-def _brute_force(orgs, portfolio, log, requests, rules):
+def _brute_force(orgs, holdings, log, requests, rules):
     """The cascade as the service runs it: one request at a time, rules filtered in order."""
     first_log = {}
     for _, manager, kind, ts, _ in log:
@@ -84,7 +84,7 @@ def _brute_force(orgs, portfolio, log, requests, rules):
         day = ts.date()
         today, held = state.setdefault(day, (defaultdict(int), {}))
         k = orgs[deal]
-        field = [m for m in dict.fromkeys(managers) if m in portfolio]
+        field = [m for m in dict.fromkeys(managers) if m in holdings]
         if not field:
             continue
         if deal in held:
@@ -94,7 +94,7 @@ def _brute_force(orgs, portfolio, log, requests, rules):
         checks = [
             (rules.labels[0], lambda m: start_m[m] + today[m] + k <= rules.start_month),
             (rules.labels[1], lambda m: end_m[m] + today[m] + k <= rules.end_month),
-            (rules.labels[2], lambda m: (portfolio[m] or 0) + today[m] + k <= rules.total),
+            (rules.labels[2], lambda m: (holdings[m] or 0) + today[m] + k <= rules.total),
             (rules.labels[3], lambda m: today[m] + k <= rules.today),
             (rules.labels[4], lambda m: m in first_log and (day - first_log[m].date()).days < rules.novice_days),
         ]
@@ -112,11 +112,11 @@ def _brute_force(orgs, portfolio, log, requests, rules):
 
 
 def test_assignment_matches_sequential_cascade(spark):
-    root, orgs, portfolio, log, requests = _tables(spark)
+    root, orgs, holdings, log, requests = _tables(spark)
     rules = Rules()
     got = {r["request_id"]: r for r in jobs.assign_deals(spark, root, seed=SEED).collect()}
     assert len(got) == 14
-    expected = _brute_force(orgs, portfolio, log, requests, rules)
+    expected = _brute_force(orgs, holdings, log, requests, rules)
     assigned = {rid: (r["manager_id"], list(r["unapplied_filters"])) for rid, r in got.items() if r["manager_id"] is not None}
     assert assigned == expected
     assert got[9]["reject_reason"] == "deal_not_won"

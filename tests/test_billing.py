@@ -3,6 +3,9 @@
 import datetime as dt
 import decimal
 
+from pyspark.sql import functions as F
+
+from ledgerline.functions.billing import parse_billing
 from ledgerline.operators import deals as D
 
 
@@ -89,3 +92,11 @@ def test_start_text_rules(spark):
     )
     got = {r["request_id"]: (r["start_date"], r["bad_start_date"]) for r in D.start_dates(requests).collect()}
     assert got == {1: (dt.date(2026, 12, 3), False), 2: (None, True), 3: (None, True), 4: (None, True)}
+
+
+def test_only_one_json_object_is_a_payload(spark):
+    texts = ['{"count": 2}', '{"count": 2} {"count": 3}', '{"count": 2} x', '{"count": 2}] x', "{'count': 2}", "[1]", '{"features": "{}"}', '{"features": {}}']
+    parsed = parse_billing(F.col("data"))
+    rows = spark.createDataFrame([(t,) for t in texts], "data string").select(*(c.alias(n) for n, c in parsed.items())).collect()
+    assert [r["valid"] for r in rows] == [True, False, False, False, False, False, True, True]
+    assert [r["has_features"] for r in rows[-2:]] == [False, True]

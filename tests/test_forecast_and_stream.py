@@ -91,3 +91,10 @@ def test_forecast_from_saved_models_matches_fresh_fit(spark, sf001):
     version = os.path.join(models, os.listdir(models)[0])
     again = pacing.pacing_forecast(spark, sf001, saved=version)
     assert_same_rows(again, fresh.toPandas())
+
+
+def test_stream_counts_events_in_any_file_order(spark, sf0001):
+    work = tempfile.mkdtemp(prefix="run-")
+    read_table(spark, sf0001, "stat_events").repartition(12).write.parquet(f"{work}/events")
+    run_hourly_counts(spark, f"{work}/events", f"{work}/sink", f"{work}/checkpoint", max_files_per_trigger=3)
+    assert_same_rows(current_counts(spark, f"{work}/sink"), run_sql(sf0001, reference_sql("hourly_counts_stream")))

@@ -114,3 +114,17 @@ def test_totals_row_and_list_explosion(spark):
     assert reshape.explode_list(people, "strong_hand", "hand", ["name"]).count() == 7
     empty = spark.createDataFrame([("x", [])], "name string, strong_hand array<string>")
     assert reshape.explode_list(empty, "strong_hand", "hand", ["name"]).collect()[0]["hand"] is None
+
+
+def test_constant_samples_have_no_t_test(spark):
+    rows = [(i, 1, arm, i, "view", v) for i, (arm, v) in enumerate([("a", 30.1)] * 7 + [("b", 0.1)] * 7)]
+    rows = spark.createDataFrame(rows, "event_id long, exp_id long, exp_arm string, user_id long, event_type string, value double")
+    summary = X.group_summary(rows)
+    assert [r["var_value"] for r in summary.collect()] == [0.0, 0.0]
+    tests = [X.ttest_one_sample(summary), X.ttest_two_sample(summary), X.ttest_two_sample(summary, equal_var=False)]
+    assert all(r["t"] is None and r["p_value"] is None and r["reject"] is None for t in tests for r in t.collect())
+
+
+def test_traffic_needs_an_arm(spark):
+    rows = spark.createDataFrame([(1, "a", 1), (1, None, 2)], "exp_id long, exp_arm string, user_id long").withColumn("event_date", F.lit("2026-12-05").cast("date"))
+    assert [r["traffic"] for r in X.monthly_traffic(rows, "2026-12-01", "2026-12-31").collect()] == [1]
