@@ -3,7 +3,8 @@
 Shingles get one order for the whole corpus, rare ones first.  Two documents that are similar enough share a
 shingle among the first few of each (their prefixes), so only those are compared across documents:
 
-1. Documents with the same size and prefix form a group, and groups that share a prefix shingle are linked.
+1. Documents with the same size and prefix form a group, and groups of similar size that share a prefix shingle
+   are linked.
    Chains of such links make clusters; most documents have only rare shingles in their prefix and stay alone.
 2. The documents of each cluster are verified on their full sets, in blocks of bounded size.  Copies with equal
    sets take part once.
@@ -20,6 +21,7 @@ import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.window import Window
 
 from ledgerline.llm import text
 from ledgerline.operators.components import connected_components
@@ -27,7 +29,7 @@ from ledgerline.operators.filters import maybe_in
 from ledgerline.session import prepare, run_dir
 
 #: Shingles that are counted together in a task.
-COUNT_TOGETHER = 1 << 21
+COUNT_TOGETHER = 1 << 22
 #: Frequent shingles that are told apart from rare ones; they are broadcast as 8 bytes each.
 FREQUENT = 1 << 20
 #: Shingles verified together in a task.
@@ -168,10 +170,17 @@ def near_copies(documents: DataFrame, id_column: str = "doc_id", text_column: st
     describe(rows, words, percent).write.parquet(f"{folder}/documents")
     described = spark.read.parquet(f"{folder}/documents")
 
-    # Groups that share a shingle of their prefixes, linked with the lowest of them.
-    held = described.filter("n > 0").select(F.explode("prefix").alias("shingle"), "grp")
-    met = held.groupBy("shingle").agg(F.min("grp").alias("low"), F.max("grp").alias("high")).filter("low < high").select("shingle", "low").checkpoint()
-    links = maybe_in(held, F.col("shingle"), met, "shingle").join(met, "shingle").select("grp", "low").distinct()
+    # Groups that share a shingle of their prefixes: those of one size are linked with the lowest of them, and these
+    # from one size to the next as long as sizes are close enough for similar sets.
+    held = described.filter("n > 0").select(F.explode("prefix").alias("shingle"), "grp", "n")
+    met = held.groupBy("shingle").agg(F.min("grp").alias("low"), F.max("grp").alias("high")).filter("low < high").select("shingle").checkpoint()
+    shared = maybe_in(held, F.col("shingle"), met, "shingle").join(met, "shingle").distinct().checkpoint()
+    lowest = shared.groupBy("shingle", "n").agg(F.min("grp").alias("low"))
+    by_size = Window.partitionBy("shingle").orderBy("n")
+    steps = lowest.select("low", "n", F.lag("low").over(by_size).alias("smaller"), F.lag("n").over(by_size).alias("m"))
+    links = shared.join(lowest, ["shingle", "n"]).select("grp", "low").unionAll(
+        steps.filter(100 * F.col("m") >= percent * F.col("n")).select("low", "smaller")
+    ).filter("grp <> low").distinct()
     clusters = connected_components(links, "grp", "low").withColumnsRenamed({"node": "grp", "component": "cluster"})
 
     # One document of each distinct set; only clusters with several sets are verified.
