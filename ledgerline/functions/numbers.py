@@ -37,8 +37,8 @@ def signed_label(pct: Column) -> Column:
 
 
 def millions_label(amount: Column) -> Column:
-    """Money in millions to one place, as on the chart annotations ('12.3')."""
-    return F.format_string("%.1f", F.rint(amount.cast("double") / F.lit(100000.0)) / F.lit(10.0))
+    """Money in millions to one place, as on the chart annotations ('12.3'); NULL without an amount."""
+    return F.when(amount.isNotNull(), F.format_string("%.1f", F.rint(amount.cast("double") / F.lit(100000.0)) / F.lit(10.0)))
 
 
 def headline_label(amount: Column, pct: Column) -> Column:

@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgerline.functions.calendar import parse_iso_date, weekday
-from ledgerline.functions.numbers import pct_deviation, pct_of_budget, signed_label
+from ledgerline.functions.numbers import headline_label, millions_label, pct_deviation, pct_of_budget, signed_label
 
 SERIES = ["segment_id", "metric"]
 MONEY = "decimal(18,2)"
@@ -268,6 +268,22 @@ def headline(report: DataFrame, workdays_in_month: int | None) -> DataFrame:
     )
 
 
+def chart_texts(figures: DataFrame, forecast: DataFrame, year: int, month: int) -> DataFrame:
+    """The texts on each series' chart, from its :func:`headline` figures and the forecast's latest day."""
+
+    def line_label(of_year: Column) -> Column:
+        return F.date_format(F.make_date(of_year, F.lit(month), F.lit(1)), "MMMM yyyy' metric'")
+
+    ends = forecast.groupBy(*SERIES).agg(F.max_by("forecast_total", "day").alias("month_end"))
+    return figures.join(ends, SERIES, "left").select(
+        *SERIES,
+        line_label(F.lit(year)).alias("current_label"),
+        line_label(F.col("best_year")).alias("best_label"),
+        headline_label(F.col("peak_total"), F.col("last_cumsum_diff")).alias("headline"),
+        F.when(F.col("show_forecast_label"), millions_label(F.col("month_end"))).alias("forecast_label"),
+    )
+
+
 def attach_forecast(report: DataFrame, forecast: DataFrame, budgets: DataFrame) -> DataFrame:
     """The chart table: pacing rows and forecast rows merged on (series, workday), keeping workdays of either.
 

@@ -84,11 +84,12 @@ class Spine:
         return day.between(F.lit(self.first), F.lit(self.last))
 
 
-def date_spine(spark, spine: Spine) -> DataFrame:
-    """One row per checked day."""
-    return spark.range(1).select(
-        F.explode(F.sequence(F.lit(spine.first), F.lit(spine.last))).alias("event_date")
-    )
+def date_spine(registry: DataFrame, spine: Spine) -> DataFrame:
+    """One row per checkable view and checked day, whether or not either side has rows that day."""
+    # A sequence whose end lies before its start counts down, so it runs one day further and is then cut.
+    days = F.sequence(F.lit(spine.first), F.lit(spine.last + dt.timedelta(days=1)))
+    views = checkable_views(registry).select(F.col("name").alias("view_name"), F.explode(days).alias("day"))
+    return views.where(spine.covers(F.col("day")))
 
 
 def source_hourly_counts(source: DataFrame, specs: list[ViewSpec], spine: Spine) -> DataFrame:

@@ -247,3 +247,18 @@ def pacing_chart(
     forecast = _forecast(spark, flagged, p, models, saved)
     chart = P.attach_forecast(report, forecast, budgets)
     return _when_working(chart, period).orderBy(*P.SERIES, "workday")
+
+
+def pacing_chart_texts(
+    spark: SparkSession, root: str, as_of: str = DEFAULT_AS_OF, models: str | None = None, saved: str | None = None
+) -> DataFrame:
+    """Per series, the texts on the pacing chart: line labels, headline with its deviation, and forecast label."""
+    prepare(spark)
+    checkpoint_root(spark)
+    period = _period(spark, root, as_of)
+    p = _or_placeholder(period)
+    budgets = P.month_budgets(read_table(spark, root, "month_budget"), p.year, p.month)
+    flagged = P.flag_settled(_series(spark, root)).checkpoint()
+    figures = P.headline(P.pacing_rows(flagged, budgets, p.year, p.month), period.workdays if period else None)
+    forecast = _forecast(spark, flagged, p, models, saved)
+    return _when_working(P.chart_texts(figures, forecast, p.year, p.month), period)

@@ -153,6 +153,12 @@ def checkable_views(spark: SparkSession, root: str) -> DataFrame:
     return R.checkable_views(read_table(spark, root, "view_registry"))
 
 
+def check_date_spine(spark: SparkSession, root: str, as_of: str = DEFAULT_AS_OF, days_back: int = DAYS_BACK) -> DataFrame:
+    """The days that a reconciliation run checks for each view."""
+    prepare(spark)
+    return R.date_spine(read_table(spark, root, "view_registry"), R.Spine.ending_before(as_of, days_back))
+
+
 def expected_view_rows(spark: SparkSession, root: str) -> DataFrame:
     """The rows every checkable view should hold, over all days of the source."""
     source, _, registry = _inputs(spark, root)

@@ -86,3 +86,20 @@ def test_chart_labels(spark):
     df = spark.createDataFrame([(12345678.0, -8.69), (950000.0, 1.2)], "amount double, pct double")
     got = df.select(millions_label(F.col("amount")).alias("m"), headline_label(F.col("amount"), F.col("pct")).alias("h")).collect()
     assert [(r["m"], r["h"]) for r in got] == [("12.3", "12.3 (- 8%)"), ("1.0", "1.0 (+ 1%)")]
+
+
+def test_chart_texts(spark):
+    figures = spark.createDataFrame(
+        [(1, "total", 2024, 12340000.0, 4.9, True), (2, "total", None, 12350000.0, None, True), (3, "total", 2025, None, -3.2, False)],
+        "segment_id bigint, metric string, best_year int, peak_total double, last_cumsum_diff double, show_forecast_label boolean",
+    )
+    forecast = spark.createDataFrame(
+        [(1, "total", dt.date(2026, 12, 30), 9e6), (1, "total", dt.date(2026, 12, 31), 20e6), (3, "total", dt.date(2026, 12, 31), 5e6)],
+        "segment_id bigint, metric string, day date, forecast_total double",
+    )
+    got = {r["segment_id"]: tuple(r)[2:] for r in P.chart_texts(figures, forecast, 2026, 12).collect()}
+    assert got == {
+        1: ("December 2026 metric", "December 2024 metric", "12.3 (+ 4%)", "20.0"),
+        2: ("December 2026 metric", None, None, None),
+        3: ("December 2026 metric", "December 2025 metric", None, None),
+    }

@@ -152,3 +152,9 @@ def _exists(spark, path):
         return True
     except Exception:
         return False
+
+
+def test_no_days_are_checked_without_days_back(spark, sf001):
+    from ledgerline.plans.reconcile import check_date_spine
+
+    assert check_date_spine(spark, sf001, days_back=0).count() == 0
