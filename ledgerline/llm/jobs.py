@@ -71,7 +71,7 @@ def score_quality(spark: SparkSession, folder: str) -> DataFrame:
     """The quality model's score of every document, fitted on labelled documents outside the held-out quarter."""
     documents = read(spark, folder, "documents").select("doc_id", "text")
     labels = read(spark, folder, "labels").select("doc_id", "quality").filter(~quality_model.held_out())
-    weights = quality_model.train(documents.join(labels, "doc_id"), "quality")
+    weights = quality_model.train(documents, labels, "quality")
     scored = quality_model.score(documents, weights)
     return scored.select("doc_id", quality_model.held_out().alias("held_out"), "score", (F.col("score") >= 0.7).cast("int").alias("predicted"))
 

@@ -22,17 +22,17 @@ from ledgerline.session import prepare
 BITS = 18
 
 
-def features(column: pa.Array) -> text.Words:
-    """The features of each text as places in the table of weights."""
+def features(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """The features of all texts as places in the table of weights, and the number of the text that each belongs to."""
     words, shapes = text.hash_words(column), text.hash_words(column, text.SHAPE)
     pairs, shape_pairs = text.ngrams(words, 2), text.ngrams(shapes, 2)
-    echo = np.flatnonzero((words.hashes[1:] == words.hashes[:-1]) & (words.owners[1:] == words.owners[:-1]))
-    kinds = [(words.hashes, words.owners), (pairs.hashes, pairs.owners), (shapes.hashes + np.uint64(1), shapes.owners),
-             (shape_pairs.hashes + np.uint64(2), shape_pairs.owners), (np.full(len(echo), 3, np.uint64), words.owners[echo])]
-    places = np.concatenate([text.mix(h) % np.uint64((1 << BITS) - 1) for h, _ in kinds])
-    owners = np.concatenate([o for _, o in kinds])
-    order = np.argsort(owners, kind="stable")
-    return text.Words(places[order].astype(np.int32), np.searchsorted(owners[order], np.arange(len(column)), "right"))
+    owners, pair_owners = words.owners, pairs.owners
+    echo = owners[1:][(words.hashes[1:] == words.hashes[:-1]) & (owners[1:] == owners[:-1])]
+    # A one-letter word has the hash of its shape; other bits for shapes keep the two apart.
+    kinds = [(words, 0), (pairs, 0), (shapes, 0x15A5A), (shape_pairs, 0x2C3C3)]
+    places = [(found.hashes >> np.uint64(64 - BITS)) ^ np.uint64(bits) for found, bits in kinds]
+    places = np.minimum(np.concatenate([*places, np.full(len(echo), 3, np.uint64)]).astype(np.int64), (1 << BITS) - 2)
+    return places, np.concatenate([owners, pair_owners, owners, pair_owners, echo])
 
 
 def train_weights(
@@ -68,21 +68,25 @@ def scaled(places: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return np.append(i, (1 << BITS) - 1), np.append(np.sqrt(counts / max(1, len(places))), 1.0)
 
 
-def train(examples: DataFrame, label: str, text_column: str = "text", id_column: str = "doc_id", most: int = 8000) -> np.ndarray:
+def train(documents: DataFrame, labels: DataFrame, label: str, text_column: str = "text", id_column: str = "doc_id", most: int = 8000) -> np.ndarray:
     """Fit the weights on at most ``most`` labelled rows, those with the smallest hashes of their ids.
 
-    Rows with a null label are left out.  The bound keeps the sample in one task; every row can be drawn.  Without
-    examples all weights are 0 and every text scores 0.5.
+    ``labels`` has the columns ``id_column`` and ``label``.  Rows with a null label are left out.  The bound keeps the
+    sample in one task, and lets it be sent to the documents instead of sorting their texts; every label can be drawn.
+    Without examples all weights are 0 and every text scores 0.5.
     """
-    rows = examples.filter(F.col(label).isNotNull())
     order = F.xxhash64(F.lit("sample"), F.col(id_column))
-    sample = rows.select(F.col(text_column).alias("text"), F.col(label).cast("int").alias("label"), order.alias("place")).orderBy("place", "label").limit(most)
+    drawn = labels.filter(F.col(label).isNotNull()).select(id_column, F.col(label).cast("int").alias("_label"), order.alias("_place"))
+    drawn = F.broadcast(drawn.orderBy("_place", "_label").limit(most))
+    sample = documents.select(id_column, F.col(text_column).alias("text")).join(drawn, id_column).select("text", F.col("_label").alias("label"), "_place")
+    sample = sample.orderBy("_place", "label", F.xxhash64("text")).limit(most)
 
     def fit(batches: Iterator[pa.RecordBatch]) -> Iterator[pd.DataFrame]:
         found = []
         for batch in text.parts(batches, "text"):
-            seen = features(batch.column(0))
-            found += zip(np.split(seen.hashes, seen.ends[:-1]), batch.column(1).to_pylist(), strict=True)
+            places, owners = features(batch.column(0))
+            ends = np.cumsum(np.bincount(owners, minlength=batch.num_rows))
+            found += zip(np.split(places[np.argsort(owners, kind="stable")], ends[:-1]), batch.column(1).to_pylist(), strict=True)
         weights = train_weights(found)
         yield pa.RecordBatch.from_arrays([pa.array([weights.tobytes()])], ["weights"])
 
@@ -96,11 +100,10 @@ def score(documents: DataFrame, weights: np.ndarray, id_column: str = "doc_id",
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in text.parts(batches, text_column):
-            seen = features(batch.column(1))
-            owner = seen.owners.astype(np.int64)
-            keys, counts = np.unique((owner << BITS) | seen.hashes, return_counts=True)
+            places, owners = features(batch.column(1))
+            keys, counts = np.unique((owners << BITS) | places, return_counts=True)
             owner, place = keys >> BITS, keys & ((1 << BITS) - 1)
-            value = np.sqrt(counts / np.maximum(1, seen.counts)[owner]) * shared.value[place]
+            value = np.sqrt(counts / np.bincount(owners, minlength=batch.num_rows)[owner]) * shared.value[place]
             total = np.bincount(owner, value, minlength=batch.num_rows) + shared.value[-1]
             yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(1 / (1 + np.exp(-np.clip(total, -35, 35))))], [id_column, "score"])
 

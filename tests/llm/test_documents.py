@@ -160,7 +160,7 @@ def test_packing_is_complete(documents, tmp_path):
 def test_quality_model_on_held_out_rows(spark):
     rows = [(i, make_text(i, 60) if i % 3 else " ".join(f"{w}$$$" for w in make_text(i, 60).split()), int(i % 3 > 0)) for i in range(300)]
     labelled = spark.createDataFrame([*rows, (900, None, None)], "doc_id long, text string, label int")
-    weights = quality_model.train(labelled.filter(~quality_model.held_out()), "label")
+    weights = quality_model.train(labelled.select("doc_id", "text"), labelled.filter(~quality_model.held_out()).select("doc_id", "label"), "label")
     scores = by_id(quality_model.score(labelled, weights))
     held = {r[0] for r in labelled.filter(quality_model.held_out()).select("doc_id").collect()}
     assert np.mean([(scores[i]["score"] > 0.5) == label for i, _, label in rows if i in held]) > 0.95
@@ -170,5 +170,5 @@ def test_quality_model_on_held_out_rows(spark):
 def test_empty_tables(documents):
     none = documents.limit(0)
     for found in (quality_rules.measures(none), near_copies.near_copies(none), repeated_passages.remove_repeats(none), personal_data.find_personal_data(none),
-                  license_scan.scan(none), mixing.mix(none.withColumn("n", word_count()), "n"), quality_model.score(none, quality_model.train(none.withColumn("label", F.lit(1)), "label"))):
+                  license_scan.scan(none), mixing.mix(none.withColumn("n", word_count()), "n"), quality_model.score(none, quality_model.train(none, none.withColumn("label", F.lit(1)), "label"))):
         assert found.count() == 0
