@@ -86,9 +86,21 @@ def outbox_path(spark: SparkSession) -> str:
     return f"{checkpoint_root(spark)}/reconcile/outbox"
 
 
-def append_messages(messages: DataFrame, path: str) -> None:
-    """Append a run's messages to the outbox table, stamped with the run time."""
-    messages.select(F.current_timestamp().alias("sent_at"), "kind", "views", "text").write.mode("append").parquet(path)
+def append_messages(messages: DataFrame, path: str, as_of: str) -> None:
+    """Append a run's messages to the outbox table, stamped with the run time and the day that the run stands for."""
+    stamped = messages.select(F.current_timestamp().alias("sent_at"), F.lit(as_of).alias("as_of"), "kind", "views", "text")
+    stamped.write.mode("append").parquet(path)
+
+
+def unsent_messages(messages: DataFrame, path: str, as_of: str) -> DataFrame:
+    """The messages that the outbox does not hold yet for ``as_of``, so that a repeated run sends nothing twice."""
+    try:
+        outbox = messages.sparkSession.read.schema("as_of string, kind string, views array<string>, text string").parquet(path)
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return messages
+    return messages.join(outbox.where(F.col("as_of") == as_of), ["kind", "views", "text"], "left_anti")
 
 
 def reconcile_views(
@@ -121,8 +133,10 @@ def reconcile_views(
     }
     if to_reload:
         store.replace_days(R.expected_rows(source, specs, to_reload))
-    if not problems.isEmpty():  # an all-clear is no news
-        append_messages(R.alert_messages(problems), outbox or outbox_path(spark))
+    outbox = outbox or outbox_path(spark)
+    messages = unsent_messages(R.alert_messages(problems).where("kind <> 'all_clear'"), outbox, as_of)
+    if not messages.isEmpty():  # an all-clear is no news
+        append_messages(messages, outbox, as_of)
 
     views = R.checkable_views(registry).select(F.col("name").alias("view_name"), "alert_only")
     summary = views.join(problems.drop("alert_only"), "view_name", "left")
@@ -197,7 +211,7 @@ def reconciliation_alerts(spark: SparkSession, root: str, as_of: str = DEFAULT_A
     counts = R.hourly_counts(source, views, specs, R.Spine.ending_before(as_of, days_back))
     R.problem_days(R.hourly_mismatches(counts), specs).write.parquet(f"{work_dir}/problems")
     messages = R.alert_messages(spark.read.parquet(f"{work_dir}/problems"))
-    append_messages(messages, outbox_path(spark))
+    append_messages(messages, outbox_path(spark), as_of)
     return messages
 
 
@@ -222,6 +236,7 @@ def reconcile_and_repair_views(
     """Per checkable view: the problem days found, and whether they were reloaded.
 
     ``store`` and ``outbox`` name lasting folders for repaired days and messages, as in :func:`repair_drifted_views`.
+    A repeated run over them reloads nothing and sends no message again for the same ``as_of``.
     """
     source, views, registry = _inputs(spark, root)
     work_dir = run_dir(spark, "reconcile")

@@ -98,6 +98,18 @@ def run_assignment_stream(
     query.awaitTermination()
 
 
+def continue_assignments(spark: SparkSession, requests: DataFrame, root: str, log: str, seed: str, rules: Rules | None = None) -> DataFrame:
+    """Assign ``requests`` in one batch that starts from the assignments in ``log``, add them to it, return all outcomes.
+
+    Requests that the log has already are left as they are.  A run that stopped halfway is repeated by the next one.
+    ``log`` may be that of a stream that does not run any more.
+    """
+    held = _read_or_none(spark, log)
+    last = held.agg(F.max("batch_id")).first()[0] if held is not None else None
+    _process_batch(spark, root, log, seed, rules or Rules())(requests, 0 if last is None else last + 1)
+    return assignment_outcomes(spark, log)
+
+
 def assignment_outcomes(spark: SparkSession, log: str) -> DataFrame:
     """Every request's latest outcome, with ``superseded`` taken from the standing log."""
     outcomes = spark.read.parquet(f"{log}.requests")

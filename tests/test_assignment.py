@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from ledgerline.operators.assignment import Rules
 from ledgerline.plans import deals as jobs
-from ledgerline.streaming.assignment import assignment_outcomes, run_assignment_stream
+from ledgerline.streaming.assignment import _process_batch, assignment_outcomes, continue_assignments, run_assignment_stream
 
 SEED = "test-seed"
 TEAM_A = [1, 2, 3]
@@ -149,3 +149,19 @@ def test_stream_matches_batch_when_requests_arrive_in_order(spark):
         s = streamed[rid]
         assert (s["manager_id"], s["reject_reason"], s["superseded"]) == (r["manager_id"], r["reject_reason"], r["superseded"]), rid
         assert list(s["unapplied_filters"] or []) == list(r["unapplied_filters"] or []), rid
+
+
+def test_two_halves_of_a_day_equal_the_whole_and_a_batch_can_be_repeated(spark):
+    root, *_ = _tables(spark)
+    columns = ["request_id", "manager_id", "reject_reason", "superseded", "unapplied_filters"]
+    whole = jobs.assign_deals(spark, root, seed=SEED).select(columns).collect()
+    log = tempfile.mkdtemp(prefix="run-") + "/log"
+    requests = spark.read.parquet(f"{root}/deal_requests.parquet")
+    noon = F.col("ts") < F.lit(dt.datetime(2026, 12, 1, 10, 30))
+    continue_assignments(spark, requests.where(noon), root, log, SEED)
+    halves = continue_assignments(spark, requests.where(~noon), root, log, SEED).select(columns)
+    assert sorted(halves.collect(), key=lambda r: r[0]) == sorted(whole, key=lambda r: r[0])
+    # The second batch replaces a deal of the first; repeating it starts from the same state.
+    assert any(r["superseded"] for r in whole)
+    _process_batch(spark, root, log, SEED, Rules())(requests.where(~noon), 1)
+    assert sorted(assignment_outcomes(spark, log).select(columns).collect(), key=lambda r: r[0]) == sorted(whole, key=lambda r: r[0])

@@ -81,6 +81,17 @@ def test_repair_laws(spark, sf001, kind):
     assert untouched.exceptAll(kept).count() == 0 and kept.exceptAll(untouched).count() == 0
 
 
+def test_second_run_on_lasting_folders_changes_nothing(spark, sf001):
+    work = jobs.run_dir(spark, "reconcile-test")
+    folders = {"store": f"{work}/views", "outbox": f"{work}/outbox"}
+    first = jobs.reconcile_and_repair_views(spark, sf001, **folders).collect()
+    assert any(r["repaired"] for r in first)
+    held = {name: set(spark.read.parquet(path).inputFiles()) for name, path in folders.items()}
+    second = jobs.reconcile_and_repair_views(spark, sf001, **folders).collect()
+    assert all(r["n_days"] == 0 for r in second if not r["alert_only"])
+    assert {name: set(spark.read.parquet(path).inputFiles()) for name, path in folders.items()} == held
+
+
 def _registry(spark, predicate, alert_only=False):
     columns = [("event_time", "event_time"), ("event_date", "event_date"), ("prof_id", "object_id"), ("event_type", "event_type")]
     return spark.createDataFrame(
