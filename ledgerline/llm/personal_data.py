@@ -24,8 +24,12 @@ PATTERNS = {
 #: Cheap tests that a text with a match passes.
 HINTS = {"email": "@", "ip": r"[0-9]\.[0-9]", "card": r"[0-9](?:[ -]?[0-9]){15}", "phone": r"\+[0-9]"}
 OCTET = "0*(?:25[0-5]|2[0-4][0-9]|1[0-9][0-9]|[0-9]{1,2})"
-#: A label, its separator and the value after it.
-LABELLED = r"""(?<![A-Za-z])[A-Za-z]{2,20} ?[:=#] ?["']?[A-Za-z0-9][A-Za-z0-9+/_.@-]{5,63}"""
+#: A label, its separator and the whole value after it.  What is itself a label with a value, such as ``db_password=``
+#: in ``ERROR: db_password=...``, is no value, so that the search goes on with it.
+LABELLED = (
+    r"""(?<![A-Za-z])[A-Za-z]{2,20} ?[:=#] ?["']?(?!(?:[A-Za-z0-9]++[_.-])*+[A-Za-z]++ ?[:=#] ?["']?[A-Za-z0-9])"""
+    "[A-Za-z0-9][A-Za-z0-9+/_.@-]{5,}+"
+)
 LABEL = r"""^[A-Za-z]+ ?[:=#] ?["']?"""
 #: Values that are identifiers wherever they stand: long runs of hexadecimal digits, access keys, mail addresses.
 SEED = r"^(?:(?=[0-9a-f]*[0-9])(?=[0-9a-f]*[a-f])[0-9a-f]{16,}|AKIA[0-9A-Z]{16}|[^@]+@[^@]+\.[^@]+)$"

@@ -110,6 +110,20 @@ def test_personal_data(spark):
     assert by_id(masked)[0]["text"] == "write to [EMAIL], or x@[EMAIL]"
 
 
+def identifiers(spark, texts):
+    """For each text the identifiers found in it."""
+    found = by_id(personal_data.find_personal_data(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")))
+    return [[texts[i][s["start"] : s["end"]] for s in found[i]["spans"] if s["kind"] == "identifier"] for i in range(len(texts))]
+
+
+def test_labelled_values_are_whole(spark):
+    # All secrets are made up for the test.
+    long = ["0123456789abcdef" * 8, "eyJhbGciOi.eyJzdWIi-" + "Zx9_" * 40 + ".c2ln", "Ab3/" * 5 + "Zx"]
+    known = [f"password={i:018x}a1" for i in range(20)]
+    texts = [*(f"password={x}" for x in long), long[2].join(("password=", "= follows")), "ERROR: password=hunter2secret", "ERROR: db2_password=hunter2secret"]
+    assert identifiers(spark, texts + known)[: len(texts)] == [*([x] for x in long), [long[2]], ["hunter2secret"], ["hunter2secret"]]
+
+
 def test_licences(documents, spark):
     rows = spark.createDataFrame([(100, "Released UNDER the MIT-license; under the mit license", None, "k", 1), (101, "under the mit", None, "k", 1)], documents.schema)
     found = by_id(license_scan.scan(documents.unionByName(rows)))
