@@ -1,7 +1,7 @@
 """Personal data in documents, found by rules and by contexts learnt from the corpus; DataFrame expressions only.
 
-Rules find mail addresses, IP addresses, payment cards and phone numbers.  Other identifiers have no common form,
-but they follow labels such as ``password=`` or ``Customer no:``.  Starting from values that can only be
+Rules find mail addresses, IP addresses, payment cards and phone numbers.  Access keys and long runs of hexadecimal
+digits are identifiers wherever they stand.  Other identifiers have no common form, but they follow labels such as ``password=`` or ``Customer no:``.  Starting from values that can only be
 identifiers, labels and values are scored in turn: a label is as good as the values it stands before, a value as
 good as its best label.  What follows a trusted label is then an identifier, also if nothing else gives it away.
 """
@@ -33,6 +33,8 @@ LABELLED = (
 LABEL = r"""^[A-Za-z]+ ?[:=#] ?["']?"""
 #: Values that are identifiers wherever they stand: long runs of hexadecimal digits, access keys, mail addresses.
 SEED = r"^(?:(?=[0-9a-f]*[0-9])(?=[0-9a-f]*[a-f])[0-9a-f]{16,}|AKIA[0-9A-Z]{16}|[^@]+@[^@]+\.[^@]+)$"
+#: The same in running text, without mail addresses, which have a rule.
+SECRET = r"(?<![A-Za-z0-9])(?:AKIA[0-9A-Z]{16}|(?=[a-f]*+[0-9])(?=[0-9]*+[a-f])[0-9a-f]{16,}+)(?![A-Za-z0-9])"
 SPAN = "array<struct<kind:string,start:int,end:int>>"
 
 
@@ -79,6 +81,11 @@ def checked(kind: str, found: Column) -> Column:
     return F.transform(kept, lambda m: F.struct(F.lit(kind).alias("kind"), m["start"].alias("start"), m["end"].alias("end")))
 
 
+def within(span: Column, others: str) -> Column:
+    """Whether a span lies inside one of a column of spans."""
+    return F.exists(others, lambda o: (o["start"] <= span["start"]) & (o["end"] >= span["end"]))
+
+
 def trusted_labels(fields: DataFrame, rounds: int = 3, least: float = 0.6, support: int = 3) -> DataFrame:
     """The labels whose values are identifiers, from rows (label, value).
 
@@ -97,8 +104,8 @@ def trusted_labels(fields: DataFrame, rounds: int = 3, least: float = 0.6, suppo
 def find_personal_data(documents: DataFrame, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
     """Spans of personal data in whole texts, as rows (id, base, spans) of arrays (kind, start, end).
 
-    ``base`` has what the rules find; ``spans`` adds values after trusted labels, of kind ``identifier``, where no
-    other span overlaps them.  Places are code points from 0, ends exclusive.  A null text has no spans.  Ids should
+    ``base`` has what the rules find; ``spans`` adds those of kind ``identifier``: values after trusted labels where no
+    span of a rule overlaps them, and all access keys and long hexadecimal runs that no other span holds whole.  Places are code points from 0, ends exclusive.  A null text has no spans.  Ids should
     be unique: rows with an equal id share their identifiers.
     """
     spark = prepare(documents.sparkSession)
@@ -108,8 +115,11 @@ def find_personal_data(documents: DataFrame, id_column: str = "doc_id", text_col
         F.lower(F.regexp_extract(m["value"], LABEL, 0)).alias("label"), F.regexp_replace(m["value"], LABEL, "").alias("value"),
         (m["start"] + F.length(F.regexp_extract(m["value"], LABEL, 0))).alias("start"), m["end"].alias("end"),
     ))
+    none = F.expr(f"cast(array() as {SPAN})")
+    secrets = F.transform(places(text, SECRET), lambda m: F.struct(F.lit("identifier").alias("kind"), m["start"].alias("start"), m["end"].alias("end")))
     documents.select(
-        F.col(id_column).alias("id"), rule_spans(text).alias("base"), F.when(text.rlike("[:=#]"), labelled).alias("fields")
+        F.col(id_column).alias("id"), rule_spans(text).alias("base"), F.when(text.rlike("[:=#]"), labelled).alias("fields"),
+        F.when(text.rlike(SECRET), secrets).otherwise(none).alias("secrets"),
     ).write.parquet(f"{folder}/found")
     found = spark.read.parquet(f"{folder}/found")
     fields = found.select("id", "base", F.explode("fields").alias("f")).select("id", "base", "f.*")
@@ -117,18 +127,20 @@ def find_personal_data(documents: DataFrame, id_column: str = "doc_id", text_col
     more = fields.filter(apart).join(trusted_labels(fields.select("label", "value")), "label").groupBy("id").agg(
         F.sort_array(F.collect_set(F.struct(F.lit("identifier").alias("kind"), "start", "end"))).alias("more")
     )
-    spans = F.concat("base", F.coalesce("more", F.expr(f"cast(array() as {SPAN})")))
-    return found.join(more, "id", "left").select(F.col("id").alias(id_column), "base", spans.alias("spans"))
+    both = found.join(more, "id", "left").withColumn("more", F.coalesce("more", none))
+    alone = F.filter("secrets", lambda s: ~within(s, "base") & ~within(s, "more"))
+    return both.select(F.col("id").alias(id_column), "base", F.concat("base", F.array_sort(F.concat("more", alone))).alias("spans"))
 
 
 def mask(text: Column, spans: Column) -> Column:
-    """The text with each span replaced by its kind in brackets; of overlapping spans the first counts."""
+    """The text with each span replaced by its kind in brackets; overlapping spans become one, of the first one's kind."""
     ordered = F.array_sort(F.transform(spans, lambda s: F.struct(s["start"].alias("start"), s["end"].alias("end"), s["kind"].alias("kind"))))
     start = F.struct(F.lit(0).alias("at"), F.expr("cast(array() as array<string>)").alias("parts"))
 
     def step(held: Column, s: Column) -> Column:
         part = F.concat(F.substring(text, held["at"] + 1, s["start"] - held["at"]), F.lit("["), F.upper(s["kind"]), F.lit("]"))
-        return F.when(s["start"] < held["at"], held).otherwise(F.struct(s["end"].alias("at"), F.array_append(held["parts"], part).alias("parts")))
+        longer = F.struct(F.greatest(held["at"], s["end"]).alias("at"), held["parts"].alias("parts"))
+        return F.when(s["start"] < held["at"], longer).otherwise(F.struct(s["end"].alias("at"), F.array_append(held["parts"], part).alias("parts")))
 
     return F.aggregate(ordered, start, step, lambda held: F.concat(F.array_join(held["parts"], ""), F.substring(text, held["at"] + 1, F.length(text))))
 

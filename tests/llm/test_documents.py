@@ -124,6 +124,17 @@ def test_labelled_values_are_whole(spark):
     assert identifiers(spark, texts + known)[: len(texts)] == [*([x] for x in long), [long[2]], ["hunter2secret"], ["hunter2secret"]]
 
 
+def test_secrets_need_no_label(spark):
+    # All secrets are made up for the test.
+    key, digits, card = "AKIA" + "Z9" * 8, "0123456789abcdef" * 3, "4111111111111111" + "ab" * 12
+    texts = [f"we use {key}, then {digits}.", f"digest: {digits}", f"é {card} end", f"x{key} {'12' * 9} {'ab' * 9}"]
+    assert identifiers(spark, texts) == [[key, digits], [digits], [card], []]
+    rows = spark.createDataFrame([(texts[2],)], "text string").select(F.array(*(
+        F.struct(F.lit(kind).alias("kind"), F.lit(2).alias("start"), F.lit(end).alias("end")) for kind, end in (("card", 18), ("identifier", 42))
+    )).alias("spans"), "text")
+    assert rows.select(personal_data.mask(F.col("text"), F.col("spans"))).first()[0] == "é [CARD] end"
+
+
 def test_licences(documents, spark):
     rows = spark.createDataFrame([(100, "Released UNDER the MIT-license; under the mit license", None, "k", 1), (101, "under the mit", None, "k", 1)], documents.schema)
     found = by_id(license_scan.scan(documents.unionByName(rows)))
