@@ -89,16 +89,19 @@ def within(span: Column, others: str) -> Column:
 def trusted_labels(fields: DataFrame, rounds: int = 3, least: float = 0.6, support: int = 3) -> DataFrame:
     """The labels whose values are identifiers, from rows (label, value).
 
-    Seeds score 1 throughout.  In each round a label scores the mean of its distinct values, less for few values,
-    and any other value the score of its best label.  Labels with ``support`` values and a score of ``least`` stay.
+    Seeds score 1 throughout.  In each round a label scores the mean of its distinct values, less for few values.
+    Labels with ``support`` values and a score of ``least`` are trusted, and any other value has the score of its best
+    trusted label, or 0.  So a label becomes trusted by seeds and by labels trusted before it, never by its own score,
+    not even by way of labels that share its values.
     """
     graph = fields.distinct().withColumn("seed", F.col("value").rlike(SEED).cast("double")).checkpoint()
     values = graph.withColumn("score", F.col("seed"))
+    trusted = (F.col("n") >= support) & (F.col("trust") >= least)
     for _ in range(rounds):
         labels = values.groupBy("label").agg(F.count("*").alias("n"), (F.sum("score") / (F.count("*") + 1)).alias("trust"))
-        best = graph.join(labels, "label").groupBy("value").agg(F.max("trust").alias("trust"))
-        values = graph.join(best, "value").withColumn("score", F.greatest("seed", "trust"))
-    return labels.filter((F.col("n") >= support) & (F.col("trust") >= least)).select("label").checkpoint()
+        best = graph.join(labels.filter(trusted), "label").groupBy("value").agg(F.max("trust").alias("trust"))
+        values = graph.join(best, "value", "left").withColumn("score", F.greatest("seed", "trust"))
+    return labels.filter(trusted).select("label").checkpoint()
 
 
 def find_personal_data(documents: DataFrame, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:

@@ -135,6 +135,17 @@ def test_secrets_need_no_label(spark):
     assert rows.select(personal_data.mask(F.col("text"), F.col("spans"))).first()[0] == "é [CARD] end"
 
 
+def test_labels_do_not_raise_themselves(spark):
+    # All secrets and addresses are made up for the test.
+    plain = [f"{a}{b}word" for a in "abcdef" for b in "xyz"]
+    mixed = [f"{label}{x}" for label in ("contact: ", "by: ") for x in [*plain, *(f"user{i}@example.org" for i in range(8))]]
+    known = [f"password={x}" for x in [f"{i:018x}a1" for i in range(20)] + ["hunter2secret", "letmein99", "opensesame"]]
+    learnt = ["pin: hunter2secret", "pin: letmein99", "pin: opensesame", "pin: 0123456789abcdef", "pin: trustno1"]
+    found = identifiers(spark, mixed + learnt + known)
+    assert not any(found[: len(mixed)])
+    assert found[len(mixed) : len(mixed) + len(learnt)] == [[x.removeprefix("pin: ")] for x in learnt]
+
+
 def test_licences(documents, spark):
     rows = spark.createDataFrame([(100, "Released UNDER the MIT-license; under the mit license", None, "k", 1), (101, "under the mit", None, "k", 1)], documents.schema)
     found = by_id(license_scan.scan(documents.unionByName(rows)))
