@@ -35,10 +35,22 @@ PHRASES = (
     Notice("apache-2", "apache license version 2", least=1),
     Notice("cc-by-nc", "cc by nc", least=1),
 )
+GPL = "gnu general public license"
 #: Notices found by most of their words, with the phrases that tell similar ones apart.
 NOTICES = (
-    Notice("gpl-3", "licensed under the gnu general public license version 3", ("gnu general public license", "version 3")),
-    Notice("gpl-2", "licensed under the gnu general public license version 2", ("gnu general public license", "version 2")),
+    *(
+        Notice(f"gpl-{version}", words, (GPL, f"version {version}"))
+        for version, date in ((3, "29 june 2007"), (2, "june 1991"))
+        for words in (
+            f"licensed under the {GPL} version {version}",
+            # Headers of source files: this version or later, and this version only.
+            f"under the terms of the {GPL} as published by the free software foundation either version {version} of the license",
+            f"under the terms of the {GPL} as published by the free software foundation version {version} of the license",
+            f"under the terms of the {GPL} version {version} as published by the free software foundation",
+            # The title of the licence itself.
+            f"{GPL} version {version} {date}",
+        )
+    ),
     Notice("mit", "permission is hereby granted free of charge to any person obtaining a copy of this software", ("free of charge", "copy of this software")),
     Notice("bsd", "redistribution and use in source and binary forms with or without modification are permitted", ("source and binary forms",)),
     Notice("apache-2", "licensed under the apache license version 2 0", ("apache license version 2",)),

@@ -153,6 +153,21 @@ def test_licences(documents, spark):
     assert all(r["n_base"] == 0 and r["labels"] == "" and r["score"] == 0 for i, r in found.items() if i != 100)
 
 
+def test_gpl_headers_and_titles(spark):
+    header = """
+     * This program is free software: you can redistribute it and/or modify it under the terms of the GNU {}General
+     * Public License as published by the Free Software Foundation, {}version {} of the License, or (at your option)
+     * any later version."""
+    texts = {
+        header.format("", "either ", 3): "gpl-3", header.format("", "either ", 2): "gpl-2", header.format("", "", 2): "gpl-2", header.format("Lesser ", "either ", 3): "",
+        "under the terms of the GNU General Public License version 2 as published by the Free Software Foundation.": "gpl-2",
+        "GNU GENERAL PUBLIC LICENSE\n   Version 3, 29 June 2007\n": "gpl-3", "GNU GENERAL PUBLIC LICENSE\n   Version 2, June 1991\n": "gpl-2",
+        "Licensed under the GNU General Public License version 3.": "gpl-3", "the GNU General Public License": "",
+    }
+    found = by_id(license_scan.scan(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")))
+    assert [found[i]["labels"] for i in range(len(texts))] == list(texts.values())
+
+
 def test_mix_meets_targets(documents):
     sized = documents.withColumn("n", word_count())
     rows = mixing.mix(sized, "n").collect()
