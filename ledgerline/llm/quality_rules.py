@@ -16,7 +16,8 @@ SPACES = " \t\n\x0b\x0c\r"
 #: Length in words of the passages whose repetition counts; hashes are joined pairwise up to it.
 WINDOW = 8
 
-#: Frequent function words of English, German, French and Spanish.
+#: Languages with stop words below, and frequent function words of each.
+LANGUAGES = ("en", "de", "fr", "es")
 STOP_WORDS = (
     "a an and are as at be by for from has in is it of on or that the this to was were will with "
     "aber auf das dem den der die ein eine er es für ich im ist mit nicht sich sie und von zu "
@@ -55,19 +56,26 @@ RULES = (
 )
 
 
-def measures(documents: DataFrame, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
+def measures(documents: DataFrame, id_column: str = "doc_id", text_column: str = "text", language_column: str = "lang") -> DataFrame:
     """One row of measures per document: its id, counts and ratios.
 
-    A null text counts as empty.  Counts of an empty text are 0 and its ratios null.
+    A null text counts as empty.  Counts of an empty text are 0 and its ratios null.  ``stop_word_share`` is also null
+    where ``language_column`` names a language (as in ``ru`` or ``pt-BR``) without stop words here; without that column
+    or a value in it, it is measured.
 
     ``n_repeat_words`` counts the words inside passages of ``WINDOW`` words that occur at least twice in the
     document, the first occurrence included.  Passages are compared by 64-bit hashes.
     """
     text = F.coalesce(F.col(text_column), F.lit(""))
-    d = documents.select(F.col(id_column), text.alias("_text"), F.array_remove(F.split(text, SPACE), "").alias("_words"))
+    listed = F.lit(True)
+    if language_column in documents.columns:
+        language = F.nullif(F.lower(F.regexp_extract(language_column, "^[A-Za-z]+", 0)), F.lit(""))
+        listed = F.coalesce(language.isin(*LANGUAGES), listed)
+    d = documents.select(F.col(id_column), text.alias("_text"), F.array_remove(F.split(text, SPACE), "").alias("_words"), listed.alias("_listed"))
     lines = F.filter(F.split("_text", "\n"), lambda line: F.length(F.btrim(line, F.lit(SPACES))) > 0)
     d = d.select(
         id_column,
+        "_listed",
         F.size("_words").cast("long").alias("n_words"),
         F.length(F.array_join("_words", "")).cast("long").alias("word_chars"),
         F.length(F.regexp_replace("_text", r"[^#*$%&|<>]+", "")).cast("long").alias("n_symbols"),
@@ -99,7 +107,7 @@ def measures(documents: DataFrame, id_column: str = "doc_id", text_column: str =
         (F.col("word_chars") / n).alias("mean_word_length"),
         (F.col("n_symbols") / n).alias("symbols_per_word"),
         (F.col("_marks") / n).alias("marks_per_word"),
-        (F.col("_stop") / n).alias("stop_word_share"),
+        F.when(F.col("_listed"), F.col("_stop") / n).alias("stop_word_share"),
         (F.col("_echoes") / n).alias("echo_share"),
         (F.col("n_dup_lines") / F.nullif("n_lines", F.lit(0))).alias("duplicate_line_share"),
     )
@@ -117,8 +125,9 @@ def judge(measured: DataFrame, rules: tuple[Rule, ...] = RULES, base: tuple[Rule
     return measured.withColumns({"base_failed": base_failed, "failed_rules": failed, "kept": F.size(failed) == 0})
 
 
-def filter_documents(documents: DataFrame, text_column: str = "text") -> DataFrame:
+def filter_documents(documents: DataFrame, text_column: str = "text", language_column: str = "lang") -> DataFrame:
     """The documents that :func:`judge` keeps, with all their columns."""
-    judged = judge(measures(documents.select(F.struct("*").alias("row"), text_column), "row", text_column))
+    used = [c for c in (text_column, language_column) if c in documents.columns]
+    judged = judge(measures(documents.select(F.struct("*").alias("row"), *used), "row", text_column, language_column))
     # The row number stops Spark from moving the filter below the measures, which would compute them many times.
     return judged.withColumn("number", F.monotonically_increasing_id()).filter(F.col("kept") & (F.col("number") >= 0)).select("row.*")

@@ -63,6 +63,14 @@ def test_filter_keeps_columns_and_prose(spark):
     assert [tuple(r) for r in kept.collect()] == rows[:1]
 
 
+def test_stop_words_count_only_in_listed_languages(spark):
+    russian = "дом стоит на холме и рядом растут старые деревья а за ними течёт река где летом купаются дети из соседней деревни"
+    nouns = "house hill tree wall water river child village summer garden window table chair bread stone bridge road field horse cloud rain"
+    rows = [(1, russian, "ru"), (2, nouns, "en"), (3, nouns, "en-GB"), (4, nouns, None)]
+    kept = quality_rules.filter_documents(spark.createDataFrame(rows, "doc_id long, text string, lang string"))
+    assert [tuple(r) for r in kept.collect()] == rows[:1]
+
+
 def test_near_copies(documents):
     sets = {}
     for i, text in enumerate(TEXTS):
