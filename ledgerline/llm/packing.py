@@ -7,7 +7,6 @@ long documents over sequences.
 
 from __future__ import annotations
 
-import heapq
 import zlib
 from collections.abc import Iterator
 
@@ -106,25 +105,19 @@ def assign(lengths: np.ndarray, size: int, quadratic: float) -> list[list[tuple[
     """
     count = -(-int(lengths.sum()) // size)
     held: list[list[tuple[int, int, int]]] = [[] for _ in range(count)]
-    room = [size] * count
-    cheapest = [(0.0, s) for s in range(count)]
+    room, cost = np.full(count, size), np.zeros(count)
     split = []
-    for i in np.argsort(-lengths, kind="stable"):
-        n, aside = int(lengths[i]), []
-        # Room shrinks as cost grows, so the search ends after a few sequences or finds no room at all.
-        while cheapest and len(aside) < 16 and room[cheapest[0][1]] < n:
-            aside.append(heapq.heappop(cheapest))
-        if cheapest and room[cheapest[0][1]] >= n:
-            cost, s = heapq.heappop(cheapest)
-            held[s].append((int(i), 0, n))
+    for i in np.argsort(-lengths, kind="stable").tolist():
+        n = int(lengths[i])
+        s = int(np.where(room >= n, cost, np.inf).argmin())
+        if room[s] >= n:
+            held[s].append((i, 0, n))
             room[s] -= n
-            if room[s]:
-                aside.append((cost + n + quadratic * n * n, s))
+            cost[s] += n + quadratic * n * n
         else:
-            split.append((int(i), n))
-        for x in aside:
-            heapq.heappush(cheapest, x)
-    gaps = iter([s for _, s in sorted(cheapest)])
+            split.append((i, n))
+    room = room.tolist()
+    gaps = iter([s for s in np.argsort(cost, kind="stable").tolist() if room[s]])
     s = next(gaps, None)
     for i, n in split:
         start = 0

@@ -216,6 +216,19 @@ def test_packing_is_complete(documents, tmp_path):
         assert [o for o, _ in sorted(held)] == [0, *ends[:-1]] and ends[-1] <= 64
 
 
+def test_documents_are_cut_only_without_room():
+    lengths = np.array([1700] * 30 + [190] * 300 + [330] * 40 + [150] * 60)
+    held = packing.assign(lengths, 2048, 1 / 2048)
+    place = {i: s for s, pieces in enumerate(held) for i, _, n in pieces if n == lengths[i]}
+    room = np.full(len(held), 2048)
+    for i in np.argsort(-lengths, kind="stable").tolist():
+        if i in place:
+            room[place[i]] -= lengths[i]
+        else:
+            assert room.max() < lengths[i]
+    assert sum(n for pieces in held for *_, n in pieces) == lengths.sum()
+
+
 def test_quality_model_on_held_out_rows(spark):
     rows = [(i, make_text(i, 60) if i % 3 else " ".join(f"{w}$$$" for w in make_text(i, 60).split()), int(i % 3 > 0)) for i in range(300)]
     labelled = spark.createDataFrame([*rows, (900, None, None)], "doc_id long, text string, label int")
