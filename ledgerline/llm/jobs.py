@@ -12,12 +12,15 @@ from ledgerline.llm import (
     mixing,
     near_copies,
     near_vectors,
+    nearest_vectors,
     packing,
     personal_data,
     quality_model,
     quality_rules,
     repeated_passages,
+    token_alignment,
     web_archive,
+    whitening,
 )
 from ledgerline.session import prepare, run_dir
 from ledgerline.sources.tables import table_path
@@ -104,3 +107,22 @@ def link_embeddings(spark: SparkSession, folder: str) -> DataFrame:
 def remove_repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
     """What is left of every document without passages of 400 bytes that stand elsewhere too."""
     return repeated_passages.remove_repeats(read(spark, folder, "documents"))
+
+
+def align_tokenizers(spark: SparkSession, folder: str, tokenizers: str | None = None) -> DataFrame:
+    """How two public tokenizers cut every document, and how common their pairs of overlapping tokens are.
+
+    ``tokenizers`` is the folder with both files; it defaults to the one that TOKENIZER_DIR names.
+    """
+    return token_alignment.align(read(spark, folder, "documents"), *token_alignment.default_files(tokenizers))
+
+
+def whiten_embeddings(spark: SparkSession, folder: str) -> DataFrame:
+    """Every embedding on the 16 leading principal components, each scaled to unit variance."""
+    return whitening.whiten(read(spark, folder, "embeddings"))
+
+
+def search_embeddings(spark: SparkSession, folder: str) -> DataFrame:
+    """The 20 embeddings of largest inner product with each one whose id is divisible by 20."""
+    embeddings = read(spark, folder, "embeddings")
+    return nearest_vectors.search(embeddings, embeddings.filter("vec_id % 20 = 0"))
