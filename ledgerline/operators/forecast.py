@@ -98,6 +98,64 @@ def holdout_errors(model: RevenueModel, holdout: DataFrame) -> DataFrame:
     )
 
 
+def forecast_cuts(settled: DataFrame, months: list[tuple[int, int]], cut_workdays: list[int]) -> DataFrame:
+    """Per series, month and cut workday: what was known at the cut, how the month ended, and the levels at the cut.
+
+    A cut is the month's latest settled row with that workday number, if a later one follows.  ``weekday_means`` (Monday
+    first) and ``series_mean`` cover the amounts of the series up to the cut, all from one pass over its days.
+    """
+    so_far = Window.partitionBy(*SERIES).orderBy("day").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    amount = F.col("amount").cast("double")
+    rows = with_weekday(settled).select(
+        *SERIES, "day", "year", "month", F.col("new_work_day_num").alias("workday"), "cum_amount",
+        F.array(*[F.avg(F.when(F.col("weekday") == w, amount)).over(so_far) for w in range(7)]).alias("weekday_means"),
+        F.avg(amount).over(so_far).alias("series_mean"),
+    )
+    wanted = F.struct("year", "month").isin(*[F.struct(F.lit(y).alias("year"), F.lit(m).alias("month")) for y, m in months])
+    rows = rows.where(wanted & F.col("cum_amount").isNotNull())
+    ends = rows.groupBy(*SERIES, "year", "month").agg(F.max_by(F.struct("day", "workday", "cum_amount"), "day").alias("last"))
+    cuts = rows.where(F.col("workday").isin(cut_workdays)).groupBy(*SERIES, "year", "month", F.col("workday").alias("cut_workday")).agg(
+        F.max_by(F.struct("day", "cum_amount", "weekday_means", "series_mean"), "day").alias("cut")
+    )
+    return cuts.join(ends, [*SERIES, "year", "month"]).where(F.col("cut.day") < F.col("last.day")).select(
+        *SERIES, "year", "month", F.col("cut_workday").cast("int").alias("cut_workday"), F.col("cut.cum_amount").alias("known_total"),
+        F.col("last.workday").cast("int").alias("last_workday"), F.col("last.cum_amount").alias("actual_total"), "cut.weekday_means", "cut.series_mean",
+    )
+
+
+def backtest(cuts: DataFrame, calendar: DataFrame, profile: PipelineModel, prior_workdays: int = 20) -> DataFrame:
+    """Forecast the end of each month from each of its ``cuts`` (see :func:`forecast_cuts`).
+
+    ``profile`` is the model of a day's amount as a multiple of the series' level; it must have been fitted on days
+    before all cuts.  It predicts every working day of the month from the levels at the cut.  The days after the cut
+    are then scaled by how the days before it turned out, against ``prior_workdays`` days as predicted.  Nothing
+    dated after a cut takes part, not even which days have rows: the month's days come from the work calendar.
+    """
+    date, first = F.col("cal_date"), F.make_date(F.lit(2019), F.lit(1), F.lit(1))
+    days = calendar.where("work_day_flag = 1").select(
+        "year", "month", F.col("work_day_num").alias("new_work_day_num"), F.datediff(F.last_day(date), date).alias("days_before_month_end"),
+        weekday(date).alias("weekday"), F.datediff(date, first).alias("days_in_data"),
+    )
+    keys = [*SERIES, "year", "month", "cut_workday"]
+    level = F.coalesce(F.get("weekday_means", F.col("weekday")), F.col("series_mean"), F.lit(0.0))
+    level = F.when(level > 0, level).when(F.col("series_mean") > 0, F.col("series_mean")).otherwise(1.0)
+    rows = cuts.join(F.broadcast(days), ["year", "month"]).withColumn("level", level)  # a calendar has a row per date
+    predicted = profile.transform(rows).withColumn("amount", F.col("prediction") * F.col("level"))
+    before = F.col("new_work_day_num") <= F.col("cut_workday")
+    sums = predicted.groupBy(*keys).agg(
+        F.first("known_total").alias("known_total"), F.first("last_workday").alias("last_workday"), F.first("actual_total").alias("actual_total"),
+        F.coalesce(F.sum(F.when(before, F.col("amount"))), F.lit(0.0)).alias("so_far"), F.coalesce(F.sum(F.when(~before, F.col("amount"))), F.lit(0.0)).alias("to_come"),
+    )
+    known, actual = F.col("known_total").cast("double"), F.col("actual_total").cast("double")
+    turned_out = F.when(F.col("so_far") > 0, F.greatest(known, F.lit(0.0)) / F.col("so_far")).otherwise(1.0)
+    scale = (turned_out * F.col("cut_workday") + prior_workdays) / (F.col("cut_workday") + prior_workdays)
+    found = sums.withColumn("forecast_total", known + F.col("to_come") * scale)
+    return found.select(
+        *keys, "known_total", "last_workday", "actual_total", "forecast_total",
+        F.when(actual != 0, (F.col("forecast_total") / actual - 1) * 100).alias("error_pct"),
+    )
+
+
 def accumulate_forecast(horizon: DataFrame, anchors: DataFrame) -> DataFrame:
     """Running month-to-date forecast from each series' anchor, plus the anchor rows themselves.
 

@@ -7,14 +7,13 @@ analysed.  All series are handled in one job.
 
 from __future__ import annotations
 
-import uuid
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerline.operators import forecast as FC
 from ledgerline.operators import pacing as P
 from ledgerline.operators import reshape
+from ledgerline.operators.model_registry import fitted_models
 from ledgerline.operators.workdays import Period, calendar_parts, month_workdays as _month_workdays, period_for
 from ledgerline.operators.workdays import reporting_period as _reporting_period
 from ledgerline.session import checkpoint_root, prepare, run_dir
@@ -150,21 +149,16 @@ def with_totals_row(spark: SparkSession, root: str) -> DataFrame:
     return reshape.with_totals_row(read_table(spark, root, "month_budget"), ["total_budget", "reputation_budget"])
 
 
-def model_dir(spark: SparkSession, models: str | None = None) -> str:
-    """A new version folder for this run's fitted models, below ``models`` or the checkpoint root.
-
-    Every run keeps its models in its own folder, so later runs can load any
-    earlier version and nothing is overwritten.
-    """
-    base = models or f"{checkpoint_root(spark)}/pacing/models"
-    return f"{base.rstrip('/')}/{uuid.uuid4().hex}"
+def model_registry(spark: SparkSession, models: str | None = None) -> str:
+    """The folder of fitted models: ``models``, or one below the checkpoint root that all runs share."""
+    return (models or f"{checkpoint_root(spark)}/pacing/models").rstrip("/")
 
 
 def train_revenue_model(spark: SparkSession, root: str, as_of: str = DEFAULT_AS_OF, models: str | None = None) -> DataFrame:
     """Fit each metric's revenue model on settled history and score it on the month before the reporting month.
 
-    The fitted models are saved in a new version folder under ``models`` (by
-    default below the checkpoint folder) for forecasting runs.
+    The fitted models are kept in the registry ``models`` (by default below
+    the checkpoint folder), where a run over the same data finds them.
     """
     prepare(spark)
     period = _period(spark, root, as_of)
@@ -174,11 +168,8 @@ def train_revenue_model(spark: SparkSession, root: str, as_of: str = DEFAULT_AS_
     holdout_start = F.make_date(F.lit(hold_year), F.lit(hold_month), F.lit(1))
     train = settled.where(F.col("day") < holdout_start)
     holdout = settled.where(P.in_month(hold_year, hold_month))
-    target = model_dir(spark, models)
     results = None
-    for metric in P.METRIC_COLUMNS:
-        model = FC.fit_revenue_model(train, metric)
-        model.save(target)
+    for metric, model in fitted_models(train, P.METRIC_COLUMNS, model_registry(spark, models)).items():
         rows = train.where(F.col("metric") == metric).agg(F.count(F.lit(1)).alias("train_rows")).withColumn("metric", F.lit(metric))
         errors = FC.holdout_errors(model, holdout).withColumn("metric", F.lit(metric))
         row = rows.join(errors, "metric")
@@ -192,9 +183,9 @@ def pacing_forecast(
     """Forecast the rest of the reporting month per series, accumulated from the last settled month-to-date value.
 
     One model per metric is fitted on the settled rows of all series and
-    saved in a new version folder under ``models`` for later runs; with
-    ``saved`` (a version folder written earlier) those models are loaded
-    instead of fitted.
+    kept in the registry ``models``, so a later forecast over the same rows
+    fits nothing.  With ``saved`` (a version folder written earlier) those
+    models are used, whatever they were fitted on.
     """
     prepare(spark)
     period = _period(spark, root, as_of)
@@ -207,19 +198,43 @@ def _forecast(spark: SparkSession, flagged: DataFrame, p: Period, models: str |
     settled = flagged.where("settled").drop("settled")
     horizon = P.forecast_horizon(flagged, p.year, p.month)
     anchors = P.last_settled(settled.where(P.in_month(p.year, p.month)))
-    target = None if saved else model_dir(spark, models)
+    if saved:
+        fitted = {metric: FC.RevenueModel.load(spark, saved, metric) for metric in P.METRIC_COLUMNS}
+    else:
+        fitted = fitted_models(settled, P.METRIC_COLUMNS, model_registry(spark, models))
     predicted = None
-    for metric in P.METRIC_COLUMNS:
-        if saved:
-            model = FC.RevenueModel.load(spark, saved, metric)
-        else:
-            model = FC.fit_revenue_model(settled, metric)
-            model.save(target)
+    for metric, model in fitted.items():
         scored = model.predict(horizon.where(F.col("metric") == metric))
         predicted = scored if predicted is None else predicted.unionByName(scored)
     return FC.accumulate_forecast(predicted, anchors)
 
 
+def forecast_backtest(
+    spark: SparkSession, root: str, as_of: str = DEFAULT_AS_OF, cut_workdays: tuple[int, ...] = (5, 10, 15), months: int = 12, models: str | None = None
+) -> DataFrame:
+    """How well the month-end forecast would have done at several workdays of the months before the reporting month.
+
+    The daily profile of each metric is fitted on the days before the first of these months; the levels of a series are
+    those at each cut.  So no amount dated after a cut, in any series, reaches its forecast.
+    """
+    prepare(spark)
+    period = _period(spark, root, as_of)
+    p = period or Period(as_of, 0, int(as_of[:4]), int(as_of[5:7]), None)
+    last = 12 * p.year + p.month - 1
+    replayed = [divmod(m, 12) for m in range(last - months, last)]
+    replayed = [(year, month + 1) for year, month in replayed]
+    settled = P.settled_rows(_series(spark, root)).checkpoint()
+    # Settled or not is decided by later rows too, so the profile takes every amount before the first month.
+    train = _series(spark, root).where(F.col("amount").isNotNull() & (F.col("day") < F.make_date(*map(F.lit, (*replayed[0], 1)))))
+    cuts = FC.forecast_cuts(settled, replayed, list(cut_workdays))
+    calendar = read_table(spark, root, "work_calendar")
+    found = None
+    for metric, model in fitted_models(train, P.METRIC_COLUMNS, model_registry(spark, models)).items():
+        part = FC.backtest(cuts.where(F.col("metric") == metric), calendar, model.pipeline)
+        found = part if found is None else found.unionByName(part)
+    return found
+
+
 def revenue_export_load(spark: SparkSession, root: str) -> DataFrame:
     """Load the saved daily revenue report: accepted rows as a typed table, rejected rows quarantined with a reason.
 

@@ -12,6 +12,11 @@ from ledgerline.streaming.hourly_counts import compact_counts, current_counts, r
 from support import assert_same_rows, run_sql
 
 
+def versions_in(models):
+    """The version folders of a model registry, beside its table of entries."""
+    return [name for name in os.listdir(models) if name != "entries"]
+
+
 def test_model_beats_weekday_baseline_on_holdout(spark, sf001):
     models = tempfile.mkdtemp(prefix="run-")
     rows = pacing.train_revenue_model(spark, sf001, models=models).collect()
@@ -19,7 +24,7 @@ def test_model_beats_weekday_baseline_on_holdout(spark, sf001):
     for r in rows:
         assert r["holdout_rows"] > 0 and r["train_rows"] > 0
         assert r["model_mae"] <= r["baseline_mae"]
-    versions = os.listdir(models)
+    versions = versions_in(models)
     assert len(versions) == 1 and os.path.isdir(os.path.join(models, versions[0], "total", "pipeline"))
 
 
@@ -88,7 +93,7 @@ def test_chart_keeps_workdays_of_report_and_forecast(spark, sf001):
 def test_forecast_from_saved_models_matches_fresh_fit(spark, sf001):
     models = tempfile.mkdtemp(prefix="run-")
     fresh = pacing.pacing_forecast(spark, sf001, models=models)
-    version = os.path.join(models, os.listdir(models)[0])
+    version = os.path.join(models, *versions_in(models))
     again = pacing.pacing_forecast(spark, sf001, saved=version)
     assert_same_rows(again, fresh.toPandas())
 
