@@ -198,6 +198,41 @@ def expected_rows(source: DataFrame, specs: list[ViewSpec], days: dict[str, list
     return tagged.select("view_name", *projected)
 
 
+def row_differences(source: DataFrame, views: DataFrame, specs: list[ViewSpec], spine: Spine) -> DataFrame:
+    """Per view and checked day with any difference: rows that the view lacks, and rows that it holds beyond the expected.
+
+    Whole rows are compared as often as they occur; NULL equals NULL and NaN equals NaN.  Both sides go through one
+    aggregate, in which equal rows cancel out before they are shuffled.
+    """
+    if all(dict(s.columns).get("event_date") == "event_date" for s in specs):
+        source = source.where(spine.covers(F.col("event_date")))  # views that keep the source's date need no other days
+    columns = ["view_name", *[c for c, _ in VIEW_COLUMNS]]
+    held = views.where(F.col("view_name").isin([s.name for s in specs]))
+    both = expected_rows(source, specs).select(*columns, F.lit(1).alias("n")).unionByName(held.select(*columns, F.lit(-1).alias("n")))
+    unequal = both.where(spine.covers(F.col("event_date"))).groupBy(*columns).agg(F.sum("n").alias("n")).where("n <> 0")
+    return unequal.groupBy("view_name", "event_date").agg(
+        F.sum(F.greatest("n", F.lit(0))).alias("missing_rows"), F.sum(F.greatest(-F.col("n"), F.lit(0))).alias("extra_rows")
+    )
+
+
+def drift_history(findings: DataFrame, registry: DataFrame) -> DataFrame:
+    """Per checkable view and day with findings: the runs that found drift there, and how often it came back.
+
+    ``findings`` holds one row per run and differing hour (run_id, run_ts, view_name, event_date, hour, source_count,
+    view_count), each once.  Every run repairs what it finds but in alert-only views, so each later finding is new drift.
+    """
+    views = checkable_views(registry).select(F.col("name").alias("view_name"), "alert_only")
+    lacking = F.greatest(F.col("source_count") - F.col("view_count"), F.lit(0))
+    found = findings.groupBy("view_name", "event_date").agg(
+        F.count_distinct(F.struct("run_id", "run_ts")).alias("runs"), F.min("run_ts").alias("first_run"), F.max("run_ts").alias("last_run"),
+        F.count(F.lit(1)).alias("mismatched_hours"), F.sum(lacking).alias("missing_rows"),
+    )
+    again = F.when(F.col("alert_only"), F.lit(0)).otherwise(F.col("runs") - 1).cast("bigint")
+    return found.join(views, "view_name").select(
+        "view_name", "event_date", "alert_only", "runs", "first_run", "last_run", "mismatched_hours", "missing_rows", again.alias("times_drifted_again")
+    )
+
+
 def alert_messages(problems: DataFrame) -> DataFrame:
     """Messages of a run: one 'reloaded' summary, a 'missing' warning per alert-only view, or an all-clear.
 

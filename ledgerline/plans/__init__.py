@@ -7,12 +7,14 @@ and is used by the test suite to check the Spark jobs.
 
 from __future__ import annotations
 
+import re
 from importlib import resources
 
 
 def reference_sql(name: str) -> str:
-    """The DuckDB SQL that states what job ``name`` returns."""
-    return resources.files(__package__).joinpath(f"{name}.sql").read_text(encoding="utf-8")
+    """The DuckDB SQL that states what job ``name`` returns; ``<<OTHER>>`` in it stands for another job's statement."""
+    text = resources.files(__package__).joinpath(f"{name}.sql").read_text(encoding="utf-8")
+    return re.sub(r"<<(\w+)>>", lambda other: reference_sql(other[1]), text)
 
 
 def reference_sql_names() -> list[str]:

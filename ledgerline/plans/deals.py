@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from ledgerline.operators import assignment as A
 from ledgerline.operators import deals as D
+from ledgerline.operators import workload as W
 from ledgerline.session import checkpoint_root, prepare, run_dir
 from ledgerline.sources import read_table
 
@@ -72,6 +73,19 @@ def manager_tenure(spark: SparkSession, root: str, as_of: str = DEFAULT_AS_OF) -
     return D.manager_tenure(_t(spark, root, "admin_log"), as_of)
 
 
+def manager_daily_load(spark: SparkSession, root: str) -> DataFrame:
+    """Per manager and day, the organizations assigned against each load limit, and how often each rule was skipped."""
+    return W.daily_load(_t(spark, root, "assignment_log"), _t(spark, root, "manager_orgs_history"), renewal_load(spark, root))
+
+
+def manager_shortlist(spark: SparkSession, root: str) -> DataFrame:
+    """Per valid request, the managers that the load rules leave, given the assignments logged before it that day."""
+    calls = D.start_dates(_t(spark, root, "deal_requests")).select("request_id", "managers", "ts")
+    requests = deal_terms(spark, root).join(calls, "request_id")
+    history, log = _t(spark, root, "manager_orgs_history"), _t(spark, root, "assignment_log")
+    return W.shortlist(requests, log, history, renewal_load(spark, root), _first_log(_t(spark, root, "admin_log")))
+
+
 def explode_list(spark: SparkSession, root: str) -> DataFrame:
     """One row per manager of each request; an empty list gives one row without a manager."""
     return D.manager_lists(_t(spark, root, "deal_requests"))

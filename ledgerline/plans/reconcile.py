@@ -7,6 +7,7 @@ days that end the day before it.
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Sequence
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
@@ -18,6 +19,8 @@ from ledgerline.sources import SCHEMAS, read_table
 
 DEFAULT_AS_OF = "2027-01-01"
 DAYS_BACK = 30
+#: The weekly runs that follow each other by default.
+REPAIR_DAYS = ("2026-12-11", "2026-12-18", "2026-12-25", "2027-01-01")
 VIEW_ORDER = ["view_name", "event_time", "event_date", "prof_id", "event_type", "value"]
 
 
@@ -93,14 +96,20 @@ def append_messages(messages: DataFrame, path: str, as_of: str) -> None:
 
 
 def unsent_messages(messages: DataFrame, path: str, as_of: str) -> DataFrame:
-    """The messages that the outbox does not hold yet for ``as_of``, so that a repeated run sends nothing twice."""
+    """The messages that the outbox does not hold yet for ``as_of``, so that a repeated run sends nothing twice.
+
+    An all-clear is news only where nothing was sent for that day, not after its own repairs.
+    """
     try:
         outbox = messages.sparkSession.read.schema("as_of string, kind string, views array<string>, text string").parquet(path)
     except AnalysisException as error:
         if error.getCondition() != "PATH_NOT_FOUND":
             raise
         return messages
-    return messages.join(outbox.where(F.col("as_of") == as_of), ["kind", "views", "text"], "left_anti")
+    sent = outbox.where(F.col("as_of") == as_of)
+    if not sent.isEmpty():
+        messages = messages.where("kind <> 'all_clear'")
+    return messages.join(sent, ["kind", "views", "text"], "left_anti")
 
 
 def reconcile_views(
@@ -134,8 +143,8 @@ def reconcile_views(
     if to_reload:
         store.replace_days(R.expected_rows(source, specs, to_reload))
     outbox = outbox or outbox_path(spark)
-    messages = unsent_messages(R.alert_messages(problems).where("kind <> 'all_clear'"), outbox, as_of)
-    if not messages.isEmpty():  # an all-clear is no news
+    messages = unsent_messages(R.alert_messages(problems), outbox, as_of)
+    if not messages.isEmpty():
         append_messages(messages, outbox, as_of)
 
     views = R.checkable_views(registry).select(F.col("name").alias("view_name"), "alert_only")
@@ -242,3 +251,39 @@ def reconcile_and_repair_views(
     work_dir = run_dir(spark, "reconcile")
     held = _staged_store(spark, views, work_dir, store)
     return reconcile_views(spark, source, registry, held, as_of, days_back, outbox, work_dir)
+
+
+def successive_view_repairs(
+    spark: SparkSession, root: str, days: Sequence[str] = REPAIR_DAYS, days_back: int = DAYS_BACK, store: str | None = None, outbox: str | None = None
+) -> DataFrame:
+    """Reconcile and repair the views on several dates in turn; one row per date and checkable view.
+
+    All runs share the view contents in the folder ``store``, so each starts from what the one before it left.  Without
+    ``store`` they start from the contents in ``root``, in a new folder.
+    """
+    source, views, registry = _inputs(spark, root)
+    work_dir = run_dir(spark, "reconcile")
+    held = _staged_store(spark, views, work_dir, store)
+    found = None
+    for day in days:
+        run = reconcile_views(spark, source, registry, held, day, days_back, outbox, f"{work_dir}/{day}")
+        run = run.select(F.lit(day).cast("date").alias("as_of"), "*")
+        found = run if found is None else found.unionByName(run)
+    return found
+
+
+def view_row_differences(spark: SparkSession, root: str, as_of: str = DEFAULT_AS_OF, days_back: int = DAYS_BACK) -> DataFrame:
+    """Per view and checked day whose rows differ from the source: rows missing, rows too many, and if counts hide it."""
+    source, views, registry = _inputs(spark, root)
+    specs, spine = R.view_specs(registry), R.Spine.ending_before(as_of, days_back)
+    seen = R.hourly_mismatches(R.hourly_counts(source, views, specs, spine)).select("view_name", "event_date").distinct()
+    found = R.row_differences(source, views, specs, spine).join(seen.withColumn("seen", F.lit(True)), ["view_name", "event_date"], "left")
+    return found.select("view_name", "event_date", "missing_rows", "extra_rows", F.col("seen").isNull().alias("hidden"))
+
+
+def view_drift_history(spark: SparkSession, root: str, as_of: str = DEFAULT_AS_OF, days_back: int = DAYS_BACK) -> DataFrame:
+    """Per view and day, the drift found by all logged runs before ``as_of`` and by one more on that day."""
+    now = F.lit(f"{as_of} 00:00:00").cast("timestamp_ntz")
+    log = read_table(prepare(spark), root, "view_mismatch_log").where(F.col("run_ts") < now).distinct()
+    run = hourly_mismatches(spark, root, as_of, days_back).select(F.lit(None).cast("bigint").alias("run_id"), now.alias("run_ts"), "*")
+    return R.drift_history(log.unionByName(run), read_table(spark, root, "view_registry"))

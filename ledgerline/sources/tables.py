@@ -44,6 +44,15 @@ SCHEMAS: dict[str, str] = {
         "name string, materialized boolean, own_partitioning boolean, predicate string, "
         "columns array<struct<name:string,expr:string>>, alert_only boolean"
     ),
+    "manager_orgs_history": "account_id bigint, valid_from date, orgs bigint",
+    "assignment_log": (
+        "entry_id bigint, crm_deal_id string, ts timestamp_ntz, manager_id bigint, orgs_in_deal bigint, "
+        "start_date date, end_date date, unapplied_filters array<string>"
+    ),
+    "view_mismatch_log": (
+        "run_id bigint, run_ts timestamp_ntz, view_name string, event_date date, hour timestamp_ntz, "
+        "source_count bigint, view_count bigint"
+    ),
 }
 
 
