@@ -59,7 +59,7 @@ class Rules:
 CANDIDATE = "struct<manager_id:bigint,start_m:bigint,end_m:bigint,total:bigint,novice:boolean,pick_key:string>"
 FOLD_SCHEMA = (
     "request_id bigint, crm_deal_id string, day date, ts_us bigint, manager_id bigint, orgs_in_deal bigint, "
-    "unapplied_filters array<string>, superseded boolean, fixed boolean"
+    "unapplied_filters array<string>, superseded boolean"
 )
 
 
@@ -107,26 +107,25 @@ def candidate_rows(
     )
 
 
-def manager_pools(edges: DataFrame) -> DataFrame:
-    """Per (day, request), a pool id: requests of a day linked by shared managers get the same id.
+def manager_pools(edges: DataFrame, deals: DataFrame) -> DataFrame:
+    """Per (day, request), a pool id: requests of a day linked by shared managers, or by their deal, get the same id.
 
-    The id is the smallest manager that the request's managers are linked
-    with on that day, through any chain of requests.
+    ``edges`` holds (day, request_id, manager_id) and ``deals`` (day, request_id, crm_deal_id).  The id is the smallest
+    manager that the request's managers are linked with on that day, through any chain of requests.
     """
     first = edges.groupBy("day", "request_id").agg(F.min("manager_id").alias("first"))
     node, low = F.struct("day", "manager_id"), F.struct("day", F.col("first").alias("manager_id"))
-    linked = connected_components(edges.join(first, ["day", "request_id"]).select(node.alias("a"), low.alias("b")), "a", "b")
+    shared = edges.join(first, ["day", "request_id"]).select(node.alias("a"), low.alias("b"))
+    # A later call for a deal takes back what an earlier one gave, even to a manager whom it does not name.
+    of_deal = first.join(deals, ["day", "request_id"]).groupBy("day", "crm_deal_id").agg(F.collect_set("first").alias("firsts"), F.min("first").alias("first"))
+    repeats = of_deal.where(F.size("firsts") > 1).select("day", F.explode("firsts").alias("manager_id"), "first").select(node.alias("a"), low.alias("b"))
+    linked = connected_components(shared.unionByName(repeats), "a", "b")
     pools = first.withColumn("node", low).join(linked, "node", "left")
     return pools.select("day", "request_id", F.coalesce("component.manager_id", "first").alias("pool")).checkpoint()
 
 
 def fold_requests(rules: Rules):
-    """The ordered fold of one (day, pool): returns a pandas function for ``applyInPandas``.
-
-    Rows with a ``fixed_manager`` are assignments already standing in the
-    day's log: they load their manager without a new choice, and a later
-    request for the same deal supersedes them like any earlier pick.
-    """
+    """The ordered fold of one (day, pool): returns a pandas function for ``applyInPandas``."""
     labels = rules.labels
 
     def fold(pdf: pd.DataFrame) -> pd.DataFrame:
@@ -141,16 +140,6 @@ def fold_requests(rules: Rules):
                 manager, orgs, index = previous
                 today[manager] -= orgs
                 out[index]["superseded"] = True
-            if r.fixed_manager is not None and not pd.isna(r.fixed_manager):
-                manager = int(r.fixed_manager)
-                today[manager] += k
-                held[r.crm_deal_id] = (manager, k, len(out))
-                out.append({
-                    "request_id": r.request_id, "crm_deal_id": r.crm_deal_id, "day": r.day, "ts_us": r.ts_us,
-                    "manager_id": manager, "orgs_in_deal": k, "unapplied_filters": list(r.fixed_filters),
-                    "superseded": False, "fixed": True,
-                })
-                continue
             best, chosen = None, []
             for c in r.candidates:
                 flags = rules.flags(int(c["start_m"]), int(c["end_m"]), int(c["total"]), today[int(c["manager_id"])], c["novice"], k)
@@ -171,7 +160,6 @@ def fold_requests(rules: Rules):
                 "orgs_in_deal": k,
                 "unapplied_filters": [label for label, ok in zip(labels, best) if not ok],
                 "superseded": False,
-                "fixed": False,
             })
         return pd.DataFrame(out, columns=[f.split(" ")[0] for f in FOLD_SCHEMA.split(", ")])
 

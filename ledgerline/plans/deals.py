@@ -173,14 +173,13 @@ def prepare_requests(spark: SparkSession, requests: DataFrame, root: str, rules:
 
 
 STANDING_COLUMNS = ["request_id", "crm_deal_id", "ts", "manager_id", "orgs_in_deal", "unapplied_filters", "day"]
+OUTCOME_COLUMNS = [
+    "request_id", "crm_deal_id", "ts", "day", "manager_id", "orgs_in_deal", "end_date", "unapplied_filters", "reject_reason", "superseded"
+]
 
 
-def fold_day_requests(outcome: DataFrame, candidates: DataFrame, rules: A.Rules, standing: DataFrame | None = None) -> DataFrame:
-    """Fold the valid requests of each day in call order, starting from the day's ``standing`` assignments.
-
-    Returns one row per request of ``outcome`` (manager or reject reason), plus
-    the standing rows it was given, each with ``superseded`` and ``fixed``.
-    """
+def fold_day_requests(outcome: DataFrame, candidates: DataFrame, rules: A.Rules) -> DataFrame:
+    """Fold the valid requests of each day in call order; one row per request of ``outcome``: manager or reject reason."""
     valid = outcome.where(F.col("reject_reason").isNull())
     # Candidates feed the pool rounds and the fold; checkpoint them so each round reads them instead of
     # recomputing validation, billing totals and loads.
@@ -189,45 +188,17 @@ def fold_day_requests(outcome: DataFrame, candidates: DataFrame, rules: A.Rules,
     packed = candidates.groupBy("request_id").agg(
         F.collect_list(F.struct("manager_id", "start_m", "end_m", "total", "novice", "pick_key")).alias("candidates")
     )
-    new_rows = valid.join(packed, "request_id").select(
-        "request_id", "crm_deal_id", "day", "ts_us", "orgs_in_deal", "candidates",
-        F.lit(None).cast("bigint").alias("fixed_manager"), F.array().cast("array<string>").alias("fixed_filters"),
-    )
-    edges = candidates.select("request_id", "manager_id", "day")
-    if standing is not None:
-        old = standing.select(
-            "request_id", "crm_deal_id", "day", F.unix_micros(F.col("ts").cast("timestamp")).alias("ts_us"), "orgs_in_deal",
-            F.array().cast(f"array<{A.CANDIDATE}>").alias("candidates"),
-            F.col("manager_id").alias("fixed_manager"), F.col("unapplied_filters").alias("fixed_filters"),
-        )
-        new_rows = new_rows.unionByName(old)
-        edges = edges.unionByName(standing.select("request_id", "manager_id", "day"))
-    pools = A.manager_pools(edges)
-    folded = A.fold_assignments(new_rows.join(pools, ["day", "request_id"]), rules)
-    chosen = folded.where(~F.col("fixed")).select("request_id", "manager_id", "unapplied_filters", "superseded")
-    out = outcome.join(packed.select("request_id", F.lit(True).alias("_has")), "request_id", "left").join(chosen, "request_id", "left")
-    final_reason = F.coalesce(F.col("reject_reason"), F.when(F.col("_has").isNull(), F.lit("no_candidates")))
-    result = out.select(
-        "request_id",
-        "crm_deal_id",
-        "ts",
-        "day",
-        "manager_id",
-        F.when(final_reason.isNull(), F.col("orgs_in_deal")).alias("orgs_in_deal"),
-        F.when(final_reason.isNull(), F.col("end_date")).alias("end_date"),
-        "unapplied_filters",
-        final_reason.alias("reject_reason"),
-        F.coalesce(F.col("superseded"), F.lit(False)).alias("superseded"),
-        F.lit(False).alias("fixed"),
-    )
-    if standing is None:
-        return result
-    kept = folded.where(F.col("fixed")).select(
-        "request_id", "crm_deal_id", F.timestamp_micros("ts_us").cast("timestamp_ntz").alias("ts"), "day", "manager_id",
-        "orgs_in_deal", F.lit(None).cast("date").alias("end_date"), "unapplied_filters",
-        F.lit(None).cast("string").alias("reject_reason"), "superseded", "fixed",
-    )
-    return result.unionByName(kept)
+    rows = valid.join(packed, "request_id").select("request_id", "crm_deal_id", "day", "ts_us", "orgs_in_deal", "candidates")
+    pools = A.manager_pools(candidates.select("request_id", "manager_id", "day"), rows.select("request_id", "crm_deal_id", "day"))
+    chosen = A.fold_assignments(rows.join(pools, ["day", "request_id"]), rules)
+    out = outcome.join(chosen.select("request_id", "manager_id", "unapplied_filters", "superseded"), "request_id", "left")
+    reason = F.coalesce(F.col("reject_reason"), F.when(F.col("manager_id").isNull(), F.lit("no_candidates")))
+    return out.withColumns({
+        "reject_reason": reason,
+        "orgs_in_deal": F.when(reason.isNull(), F.col("orgs_in_deal")),
+        "end_date": F.when(reason.isNull(), F.col("end_date")),
+        "superseded": F.coalesce(F.col("superseded"), F.lit(False)),
+    }).select(*OUTCOME_COLUMNS)
 
 
 def assign_deals(spark: SparkSession, root: str, seed: str = ASSIGNMENT_SEED, rules: A.Rules | None = None) -> DataFrame:
@@ -244,7 +215,7 @@ def assign_deals(spark: SparkSession, root: str, seed: str = ASSIGNMENT_SEED, ru
     prepare(spark)
     rules = rules or A.Rules()
     outcome, candidates = prepare_requests(spark, _t(spark, root, "deal_requests"), root, rules, seed)
-    result = fold_day_requests(outcome, candidates, rules).drop("fixed")
+    result = fold_day_requests(outcome, candidates, rules)
     log = f"{run_dir(spark, 'assignment')}/log"
     write_assignment_log(result, log)
     return spark.read.parquet(f"{log}.requests")
@@ -258,12 +229,14 @@ def write_assignment_log(result: DataFrame, path: str) -> None:
     and earlier days stay as they are.
     """
     result.write.mode("errorifexists").parquet(f"{path}.requests")
-    standing = result.sparkSession.read.parquet(f"{path}.requests")
-    (
-        standing.where(F.col("manager_id").isNotNull() & ~F.col("superseded"))
-        .select(*STANDING_COLUMNS)
-        .write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy("day")
-        .parquet(path)
-    )
+    replace_days(standing_assignments(result.sparkSession.read.parquet(f"{path}.requests")), path, "day")
+
+
+def standing_assignments(outcomes: DataFrame) -> DataFrame:
+    """The assignments that no later request of the day replaced."""
+    return outcomes.where(F.col("manager_id").isNotNull() & ~F.col("superseded")).select(*STANDING_COLUMNS)
+
+
+def replace_days(rows: DataFrame, path: str, *partitions: str) -> None:
+    """Write rows to a partitioned table, replacing the partitions that they belong to and no others."""
+    rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(*partitions).parquet(path)

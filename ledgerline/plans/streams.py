@@ -25,9 +25,8 @@ def hourly_counts_stream(spark: SparkSession, root: str) -> DataFrame:
 def assign_deals_stream(spark: SparkSession, root: str, seed: str = "ledgerline") -> DataFrame:
     """Deal assignment run as a stream over the request table, to the end of the table.
 
-    Requests within a micro-batch are taken in call order; each batch starts
-    from the day's standing log.  The result has the same columns as the
-    batch assignment, and equals it when requests arrive in call order.
+    Each micro-batch folds the days of its calls anew, so the result equals
+    that of the batch assignment in whatever order requests arrive.
     """
     prepare(spark)
     work = run_dir(spark, "assign_deals_stream")

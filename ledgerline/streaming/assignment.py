@@ -1,12 +1,11 @@
 """Deal assignment as requests arrive (Structured Streaming, one fold per micro-batch).
 
-Each micro-batch is folded with the batch job's operators, starting from
-the assignments already standing in the day's log, so every request sees the
-day's earlier picks, a same-day repeat replaces its entry, and loads start
-from zero on a new day.  The log keeps the state of each touched day after
-every batch, in partitions by day and batch id.  A batch starts from the
-latest state that an earlier batch left, so running it again after a restart
-gives the same result.
+The state is the calls received so far, in partitions by day.  A micro-batch adds its calls and folds the days that they
+belong to anew with the batch job's operators, so a call that arrives late takes its place in the order of calls, and
+the later ones of that day see it.  Any order of arrival, split into any batches, therefore ends in what the batch job
+gives for all calls.  A day that gets no more calls is not read again.
+
+Every write replaces whole partitions, so a batch that is run again after a restart gives the same result.
 """
 
 from __future__ import annotations
@@ -16,54 +15,23 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerline.operators.assignment import Rules
-from ledgerline.plans.deals import STANDING_COLUMNS, fold_day_requests, prepare_requests
+from ledgerline.plans.deals import OUTCOME_COLUMNS, fold_day_requests, prepare_requests, replace_days, standing_assignments
 from ledgerline.sources import SCHEMAS
 
 
-def _read_or_none(spark: SparkSession, path: str) -> DataFrame | None:
-    try:
-        return spark.read.parquet(path)
-    except AnalysisException as error:
-        if error.getCondition() != "PATH_NOT_FOUND":
-            raise
-        return None
-
-
-def _latest(states: DataFrame) -> DataFrame:
-    """The assignments that stand after the last batch of each day."""
-    last = states.groupBy("day").agg(F.max("batch_id").alias("batch_id"))
-    return states.join(last, ["day", "batch_id"]).where("standing").select(*STANDING_COLUMNS)
-
-
 def _process_batch(spark: SparkSession, root: str, log: str, seed: str, rules: Rules):
-    outcomes_path = f"{log}.requests"
+    calls, outcomes = f"{log}.calls", f"{log}.requests"
 
     def process(batch: DataFrame, batch_id: int) -> None:
-        batch = batch.dropDuplicates(["request_id"])
-        done = _read_or_none(spark, outcomes_path)
-        if done is not None:
-            # Requests recorded by an earlier batch are repeated deliveries; this batch's own are recomputed.
-            mine = batch.select("request_id")
-            seen = done.where(F.col("batch_id") < batch_id).select("request_id").join(mine, "request_id", "left_semi")
-            batch = batch.join(seen, "request_id", "left_anti")
-        outcome, candidates = prepare_requests(spark, batch, root, rules, seed)
-        days = outcome.select("day").distinct()
-        standing = _read_or_none(spark, log)
-        if standing is not None:
-            standing = _latest(standing.where(F.col("batch_id") < batch_id).join(days, "day", "left_semi"))
-        folded = fold_day_requests(outcome, candidates, rules, standing)
-        staged = f"{log}.staging/batch_id={batch_id}"
-        folded.write.mode("overwrite").parquet(staged)
-        rows = spark.read.parquet(staged)
-        (
-            rows.where(~F.col("fixed")).drop("fixed").withColumn("batch_id", F.lit(batch_id))
-            .write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("batch_id").parquet(outcomes_path)
-        )
-        (
-            rows.withColumn("standing", F.col("manager_id").isNotNull() & ~F.col("superseded"))
-            .select(*STANDING_COLUMNS, "standing", F.lit(batch_id).alias("batch_id"))
-            .write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("day", "batch_id").parquet(log)
-        )
+        received = batch.withColumns({"day": F.to_date("ts"), "batch_id": F.lit(batch_id)})
+        replace_days(received, calls, "day", "batch_id")
+        known = spark.read.parquet(calls)
+        days = [r["day"] for r in known.where(F.col("batch_id") == batch_id).select("day").distinct().collect()]
+        if not days:
+            return
+        known = known.where(F.col("day").isin(days)).select(*batch.columns).dropDuplicates(["request_id"])
+        replace_days(fold_day_requests(*prepare_requests(spark, known, root, rules, seed), rules), outcomes, "day")
+        replace_days(standing_assignments(spark.read.parquet(outcomes).where(F.col("day").isin(days))), log, "day")
 
     return process
 
@@ -99,24 +67,20 @@ def run_assignment_stream(
 
 
 def continue_assignments(spark: SparkSession, requests: DataFrame, root: str, log: str, seed: str, rules: Rules | None = None) -> DataFrame:
-    """Assign ``requests`` in one batch that starts from the assignments in ``log``, add them to it, return all outcomes.
+    """Assign ``requests`` in one batch on top of the calls that ``log`` has, and return all outcomes.
 
-    Requests that the log has already are left as they are.  A run that stopped halfway is repeated by the next one.
     ``log`` may be that of a stream that does not run any more.
     """
-    held = _read_or_none(spark, log)
-    last = held.agg(F.max("batch_id")).first()[0] if held is not None else None
+    try:
+        last = spark.read.parquet(f"{log}.calls").agg(F.max("batch_id")).first()[0]
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
+        last = None
     _process_batch(spark, root, log, seed, rules or Rules())(requests, 0 if last is None else last + 1)
     return assignment_outcomes(spark, log)
 
 
 def assignment_outcomes(spark: SparkSession, log: str) -> DataFrame:
-    """Every request's latest outcome, with ``superseded`` taken from the standing log."""
-    outcomes = spark.read.parquet(f"{log}.requests")
-    latest = outcomes.groupBy("request_id").agg(F.max("batch_id").alias("batch_id")).join(outcomes, ["request_id", "batch_id"])
-    standing = _latest(spark.read.parquet(log)).select("request_id", F.lit(True).alias("_standing"))
-    out = latest.join(standing, "request_id", "left")
-    return out.select(
-        "request_id", "crm_deal_id", "ts", "day", "manager_id", "orgs_in_deal", "end_date", "unapplied_filters", "reject_reason",
-        (F.col("manager_id").isNotNull() & F.col("_standing").isNull()).alias("superseded"),
-    )
+    """The outcome of every request received so far."""
+    return spark.read.parquet(f"{log}.requests").select(*OUTCOME_COLUMNS)

@@ -8,8 +8,9 @@ from collections import defaultdict
 
 from pyspark.sql import functions as F
 
-from ledgerline.operators.assignment import Rules
+from ledgerline.operators.assignment import Rules, manager_pools
 from ledgerline.plans import deals as jobs
+from ledgerline.plans.deals import OUTCOME_COLUMNS
 from ledgerline.streaming.assignment import _process_batch, assignment_outcomes, continue_assignments, run_assignment_stream
 
 SEED = "test-seed"
@@ -165,3 +166,35 @@ def test_two_halves_of_a_day_equal_the_whole_and_a_batch_can_be_repeated(spark):
     assert any(r["superseded"] for r in whole)
     _process_batch(spark, root, log, SEED, Rules())(requests.where(~noon), 1)
     assert sorted(assignment_outcomes(spark, log).select(columns).collect(), key=lambda r: r[0]) == sorted(whole, key=lambda r: r[0])
+
+
+def test_any_order_and_split_of_calls_equals_the_batch(spark):
+    root, *_ = _tables(spark)
+    rows = lambda frame: sorted(map(str, frame.select(OUTCOME_COLUMNS).collect()))
+    whole = rows(jobs.assign_deals(spark, root, seed=SEED))
+    requests = spark.read.parquet(f"{root}/deal_requests.parquet")
+    for seed, batches in ((1, 3), (2, 5)):
+        log = tempfile.mkdtemp(prefix="run-") + "/log"
+        shuffled = requests.withColumn("batch", F.pmod(F.xxhash64("request_id", F.lit(seed)), F.lit(batches)))
+        for batch in range(batches):
+            continue_assignments(spark, shuffled.where(F.col("batch") == batch).drop("batch"), root, log, SEED)
+        assert rows(assignment_outcomes(spark, log)) == whole
+
+
+def test_a_batch_reads_and_writes_only_its_days(spark):
+    root, *_ = _tables(spark)
+    log = tempfile.mkdtemp(prefix="run-") + "/log"
+    requests = spark.read.parquet(f"{root}/deal_requests.parquet")
+    late = F.col("request_id") == 6
+    continue_assignments(spark, requests.where(~late), root, log, SEED)
+    files = set(assignment_outcomes(spark, log).inputFiles())
+    continue_assignments(spark, requests.where(late), root, log, SEED)
+    kept = files & set(assignment_outcomes(spark, log).inputFiles())
+    assert {f.split("day=")[1][:10] for f in kept} == {"2026-12-02", "2026-12-03"}
+
+
+def test_calls_for_one_deal_share_a_pool(spark):
+    day = dt.date(2026, 12, 1)
+    edges = spark.createDataFrame([(day, 1, 5), (day, 2, 7), (day, 2, 8), (day, 3, 8), (day, 4, 9)], "day date, request_id bigint, manager_id bigint")
+    deals = spark.createDataFrame([(day, 1, "a"), (day, 2, "a"), (day, 3, "b"), (day, 4, "c")], "day date, request_id bigint, crm_deal_id string")
+    assert {r["request_id"]: r["pool"] for r in manager_pools(edges, deals).collect()} == {1: 5, 2: 5, 3: 5, 4: 9}
