@@ -3,11 +3,12 @@
 Shingles get one order for the whole corpus, rare ones first.  Two documents that are similar enough share a
 shingle among the first few of each (their prefixes), so only those are compared across documents:
 
-1. Documents with the same size and prefix form a group, and groups of similar size that share a prefix shingle
-   are linked.
-   Chains of such links make clusters; most documents have only rare shingles in their prefix and stay alone.
-2. The documents of each cluster are verified on their full sets, in blocks of bounded size.  Copies with equal
-   sets take part once.
+1. Documents with the same size and prefix form a group.  Pairs of groups that share prefix shingles stay if their sizes
+   are close enough and their prefixes have so many shingles in common that the whole sets can be similar.  Shingles
+   in the prefixes of very many documents do not pair these up: they link groups in a chain by size, which holds every
+   such pair.
+2. The groups left are expanded, and their documents are verified on their full sets, in blocks of bounded size.
+   Copies with equal sets take part once.
 
 Links are kept as stars around one document each, so a large group of copies costs no more rows than documents.
 """
@@ -32,6 +33,8 @@ from ledgerline.session import prepare, run_dir
 COUNT_TOGETHER = 1 << 22
 #: Frequent shingles that are told apart from rare ones; they are broadcast as 8 bytes each.
 FREQUENT = 1 << 20
+#: Documents with a shingle in their prefix, up to which their groups are compared pair by pair.
+PAIRED = 64
 #: Shingles verified together in a task.
 BLOCK_SHINGLES = 1 << 20
 #: Documents verified together, of one cluster.
@@ -54,15 +57,19 @@ def frequent_shingles(documents: DataFrame, words: int) -> np.ndarray:
         held, size = [], 0
 
         def repeated() -> pa.RecordBatch:
-            shingles, n = np.unique(np.concatenate([*held, np.empty(0, np.uint64)]), return_counts=True)
-            return pa.RecordBatch.from_arrays([pa.array(shingles[n > 1].view(np.int64)), pa.array(n[n > 1])], ["shingle", "n"])
+            shingles = np.concatenate([*held, np.empty(0, np.uint64)])
+            held.clear()
+            shingles.sort()
+            again = np.concatenate([[False], shingles[1:] == shingles[:-1], [False]])
+            first, last = np.flatnonzero(again[1:] & ~again[:-1]), np.flatnonzero(again[:-1] & ~again[1:])
+            return pa.RecordBatch.from_arrays([pa.array(shingles[first].view(np.int64)), pa.array(last - first)], ["shingle", "n"])
 
         for batch in text.parts(batches, "text"):
             held.append(shingle_sets(batch.column(0), words).hashes)
             size += len(held[-1])
             if size >= COUNT_TOGETHER:
                 yield repeated()
-                held, size = [], 0
+                size = 0
         yield repeated()
 
     counts = documents.select("text").mapInArrow(count, "shingle long, n long").groupBy("shingle").agg(F.sum("n").alias("n")).checkpoint()
@@ -156,6 +163,36 @@ def link_sets(sets: list[np.ndarray], percent: int) -> np.ndarray:
     return root
 
 
+def candidate_links(described: DataFrame, percent: int) -> DataFrame:
+    """Links (grp, low) between groups, so that all groups with similar documents are linked, directly or in chains.
+
+    A similar pair shares a shingle of both prefixes.  After the prefix, a set of n shingles has
+    ``ceil(percent * n / 100) - 1`` left, so the prefixes must share what these cannot give.
+    """
+    held = described.filter("n > 0").select(F.explode("prefix").alias("shingle"), "grp", "n")
+    met = held.groupBy("shingle").agg(F.min("grp").alias("low"), F.max("grp").alias("high"), F.count("*").alias("documents"))
+    met = met.filter("low < high").select("shingle", (F.col("documents") > PAIRED).alias("common")).checkpoint()
+    shared = maybe_in(held, F.col("shingle"), met, "shingle").join(met, "shingle").distinct().checkpoint()
+
+    # Shingles of few documents: all pairs of their groups, with the number of shingles they share.
+    near = f"""flatten(transform(m, (x, i) -> transform(
+        filter(slice(m, i + 2, size(m)), y -> 100 * x.n >= {percent} * y.n), y -> struct(x.grp, x.n, y.grp as low, y.n as larger))))"""
+    lists = shared.filter("not common").groupBy("shingle").agg(F.array_sort(F.collect_list(F.struct("n", "grp"))).alias("m"))
+    pairs = lists.select(F.inline(F.expr(near))).groupBy("grp", "low", "n", "larger").agg(F.count("*").alias("same"))
+    overlap, left = (F.ceil(percent * x / F.lit(y)) for x, y in ((F.col("n") + F.col("larger"), 100 + percent), (F.col("larger"), 100)))
+    pairs = pairs.filter(F.col("same") > overlap - left).select("grp", "low")
+
+    # The others: groups of one size are linked with the lowest of them, and these from one size to the next.
+    common = shared.filter("common")
+    lowest = common.groupBy("shingle", "n").agg(F.min("grp").alias("low"))
+    by_size = Window.partitionBy("shingle").orderBy("n")
+    steps = lowest.select("low", "n", F.lag("low").over(by_size).alias("smaller"), F.lag("n").over(by_size).alias("m"))
+    chains = common.join(lowest, ["shingle", "n"]).select("grp", "low").unionAll(
+        steps.filter(100 * F.col("m") >= percent * F.col("n")).select("low", "smaller")
+    )
+    return pairs.unionAll(chains.filter("grp <> low").distinct())
+
+
 def near_copies(documents: DataFrame, id_column: str = "doc_id", text_column: str = "text", words: int = 5, percent: int = 80) -> DataFrame:
     """Group documents whose shingle sets have a Jaccard similarity of ``percent`` or more, directly or in chains.
 
@@ -170,17 +207,7 @@ def near_copies(documents: DataFrame, id_column: str = "doc_id", text_column: st
     describe(rows, words, percent).write.parquet(f"{folder}/documents")
     described = spark.read.parquet(f"{folder}/documents")
 
-    # Groups that share a shingle of their prefixes: those of one size are linked with the lowest of them, and these
-    # from one size to the next as long as sizes are close enough for similar sets.
-    held = described.filter("n > 0").select(F.explode("prefix").alias("shingle"), "grp", "n")
-    met = held.groupBy("shingle").agg(F.min("grp").alias("low"), F.max("grp").alias("high")).filter("low < high").select("shingle").checkpoint()
-    shared = maybe_in(held, F.col("shingle"), met, "shingle").join(met, "shingle").distinct().checkpoint()
-    lowest = shared.groupBy("shingle", "n").agg(F.min("grp").alias("low"))
-    by_size = Window.partitionBy("shingle").orderBy("n")
-    steps = lowest.select("low", "n", F.lag("low").over(by_size).alias("smaller"), F.lag("n").over(by_size).alias("m"))
-    links = shared.join(lowest, ["shingle", "n"]).select("grp", "low").unionAll(
-        steps.filter(100 * F.col("m") >= percent * F.col("n")).select("low", "smaller")
-    ).filter("grp <> low").distinct()
+    links = candidate_links(described, percent)
     clusters = connected_components(links, "grp", "low").withColumnsRenamed({"node": "grp", "component": "cluster"})
 
     # One document of each distinct set; only clusters with several sets are verified.
