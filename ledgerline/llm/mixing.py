@@ -21,6 +21,8 @@ from ledgerline.session import prepare
 
 #: Documents in one stretch of a source's random order, on average.
 STRETCH_ROWS = 2000
+#: Blocks of a mix at most; the random draws take fewer than 10**9 together.
+MOST_BLOCKS = 5 * 10**8
 
 
 def share_targets(sizes: dict, weights: dict, total: float, most: float) -> dict:
@@ -39,6 +41,15 @@ def share_targets(sizes: dict, weights: dict, total: float, most: float) -> dict
     return {s: targets.get(s, 0.0) for s in sizes}
 
 
+def plan_blocks(targets: list[float], block_size: int, shard_size: int) -> tuple[int, np.ndarray, int]:
+    """The size of a block, each source's number of blocks and the number of output shards for a mix.
+
+    Blocks are longer than ``block_size`` where there would be more than ``MOST_BLOCKS``, and shards hold several.
+    """
+    block_size = max(block_size, ceil(sum(targets) / MOST_BLOCKS))
+    return block_size, np.array([ceil(round(t) / block_size) for t in targets] or [0]), max(1, ceil(sum(targets) / max(shard_size, 4 * block_size)))
+
+
 def split_blocks(source: np.ndarray, block: np.ndarray, quotas: np.ndarray, shards: int, seed: int) -> np.ndarray:
     """The output shard of each block, given its source's number and its place among that source's ``quotas``."""
     out = np.zeros(len(source), np.int64)
@@ -84,8 +95,7 @@ def mix(
     names = sorted((r[0] for r in totals if r[0] is not None)) + [None] * any(r[0] is None for r in totals)
     sizes = {r[0]: r[1] for r in totals}
     targets = share_targets(sizes, {s: weights[i % len(weights)] for i, s in enumerate(names)}, share * sum(sizes.values()), most)
-    quotas = np.array([ceil(round(targets[s]) / block_size) for s in names] or [0])
-    shards = max(1, ceil(sum(targets.values()) / shard_size))
+    block_size, quotas, shards = plan_blocks([targets[s] for s in names], block_size, shard_size)
     shares = spark.createDataFrame(
         [(i, s, sizes[s], targets[s]) for i, s in enumerate(names)], "number int, name string, source_size long, target double"
     )
