@@ -26,6 +26,7 @@ CELL_VECTORS = 32
 MOST_CODES = 512
 #: Vectors of a cell that are compared together in a task.
 BLOCK = 1000
+LINKS = "id long, links long, low long"
 
 
 def nearest(points: np.ndarray, codes: np.ndarray) -> np.ndarray:
@@ -60,22 +61,26 @@ def traverse(first: np.ndarray, second: np.ndarray, visits: int) -> np.ndarray:
     return a[rows, i[order]] * second.shape[1] + b[rows, j[order]]
 
 
-def visits_for(sample: np.ndarray, codes: tuple[np.ndarray, np.ndarray], cosine: float, recall: float, most: int = 64) -> int:
+def visits_for(sample: np.ndarray, codes: tuple[np.ndarray, np.ndarray], cosine: float, recall: float) -> int:
     """Cells to visit so that a vector at exactly ``cosine`` is met with a probability of ``recall``.
 
-    The sample's vectors look for copies of themselves turned by that angle in a random direction.
+    The sample's vectors, on which the codes were not fitted, look for copies of themselves turned by that angle in a
+    random direction.
     """
     noise = np.random.default_rng(4).normal(size=sample.shape)
     noise -= (noise * sample).sum(1)[:, None] * sample
     noise /= np.maximum(np.linalg.norm(noise, axis=1), 1e-12)[:, None]
     turned = cosine * sample + sqrt(1 - cosine**2) * noise
     home = traverse(*halves(turned, codes), 1)
-    path = traverse(*halves(sample, codes), most)
-    # A pair counts as met if either visits the other's cell.
-    back = traverse(*halves(turned, codes), most)
-    own = path[:, :1]
-    far = [np.where((p == cell).any(1), (p == cell).argmax(1), most) for p, cell in ((path, home), (back, own))]
-    return int(min(most, np.quantile(np.minimum(*far), recall, method="higher") + 1))
+    own, cells, most = traverse(*halves(sample, codes), 1), len(codes[0]) * len(codes[1]), 64
+    while True:
+        # A pair counts as met if either visits the other's cell.
+        both = ((traverse(*halves(x, codes), most), cell) for x, cell in ((sample, home), (turned, own)))
+        far = [np.where((path == cell).any(1), (path == cell).argmax(1), cells) for path, cell in both]
+        visits = int(np.quantile(np.minimum(*far), recall, method="higher") + 1)
+        if visits <= most or most >= cells:
+            return min(visits, cells)
+        most *= 2
 
 
 def halves(vectors: np.ndarray, codes: tuple[np.ndarray, np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
@@ -101,32 +106,15 @@ def stars(link: np.ndarray, a: np.ndarray, b: np.ndarray) -> np.ndarray:
         low_a, low_b = new_a, new_b
 
 
-def near_vectors(
-    vectors: DataFrame, id_column: str = "vec_id", vector_column: str = "embedding", cosine: float = 0.95, recall: float = 0.99
-) -> DataFrame:
-    """Link vectors whose cosine is at least ``cosine``; rows (id, n_links, component_id, kept), one per input row.
-
-    ``n_links`` counts the vectors linked directly, ``component_id`` is the smallest id reachable by links, and
-    ``kept`` tells whether that is the vector itself.  Vectors that are null or zero, of another length than most, or
-    hold null or non-finite values are linked with nothing.  Ids are integers and unique.
-
-    The codebooks are fitted on at most ``SAMPLE`` vectors; all vectors are indexed and compared.  A cell with many
-    vectors is compared in blocks, and its links leave a task as one count and one link per vector.
-    """
-    spark = prepare(vectors.sparkSession)
-    rows = vectors.select(F.col(id_column).cast("long").alias("id"), F.col(vector_column).cast("array<double>").alias("vector"))
-    bad = F.exists("vector", lambda x: x.isNull() | F.isnan(x) | (F.abs(x) == float("inf")))
-    usable = rows.filter(F.col("vector").isNotNull() & ~bad & F.exists("vector", lambda x: x != 0))
-    lengths = usable.groupBy(F.size("vector").alias("n")).count().orderBy(F.desc("count"), "n").collect()
-    if not lengths:
-        return rows.select(F.col("id").alias(id_column), F.lit(0).cast("long").alias("n_links"), F.col("id").alias("component_id"), F.lit(True).alias("kept"))
-    size, count = lengths[0]
-    usable = usable.filter(F.size("vector") == size)
+def links_of_length(usable: DataFrame, size: int, count: int, cosine: float, recall: float) -> DataFrame:
+    """Links among ``count`` vectors of one length, as rows (id, links, low); a vector may have several rows."""
+    spark = usable.sparkSession
     sample = unit(usable.orderBy(F.xxhash64("id"), "id").limit(SAMPLE).toPandas()["vector"])
-    codes_each = max(1, min(MOST_CODES, len(sample) // 4, ceil(sqrt(count / CELL_VECTORS))))
+    fitted, others = (sample[::2], sample[1::2]) if len(sample) > 1 else (sample, sample)
+    codes_each = max(1, min(MOST_CODES, len(fitted) // 2, ceil(sqrt(count / CELL_VECTORS))))
     middle = size // 2
-    codes = fit_codes(sample[:, :middle], codes_each), fit_codes(sample[:, middle:], codes_each)
-    visits = visits_for(sample, codes, cosine, recall)
+    codes = fit_codes(fitted[:, :middle], codes_each), fit_codes(fitted[:, middle:], codes_each)
+    visits = visits_for(others, codes, cosine, recall)
     shared = spark.sparkContext.broadcast(codes)
 
     def place(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -168,7 +156,30 @@ def near_vectors(
         found = pd.DataFrame({"id": ids, "links": links.reindex(ids).to_numpy(), "low": low})
         return found[found["links"] + (found["id"] != found["low"]) > 0]
 
-    met = residents.unionByName(visitors).groupBy("cell", "i", "j").applyInPandas(compare, "id long, links long, low long").checkpoint()
+    return residents.unionByName(visitors).groupBy("cell", "i", "j").applyInPandas(compare, LINKS)
+
+
+def near_vectors(
+    vectors: DataFrame, id_column: str = "vec_id", vector_column: str = "embedding", cosine: float = 0.95, recall: float = 0.99
+) -> DataFrame:
+    """Link vectors whose cosine is at least ``cosine``; rows (id, n_links, component_id, kept), one per input row.
+
+    ``n_links`` counts the vectors linked directly, ``component_id`` is the smallest id reachable by links, and
+    ``kept`` tells whether that is the vector itself.  Vectors that are null or zero or hold null or non-finite
+    values are linked with nothing, and only vectors of one length with each other.  Ids are integers and unique.
+
+    The codebooks are fitted on at most ``SAMPLE`` vectors; all vectors are indexed and compared.  A cell with many
+    vectors is compared in blocks, and its links leave a task as one count and one link per vector.
+    """
+    spark = prepare(vectors.sparkSession)
+    rows = vectors.select(F.col(id_column).cast("long").alias("id"), F.col(vector_column).cast("array<double>").alias("vector"))
+    bad = F.exists("vector", lambda x: x.isNull() | F.isnan(x) | (F.abs(x) == float("inf")))
+    usable = rows.filter(F.col("vector").isNotNull() & ~bad & F.exists("vector", lambda x: x != 0))
+    lengths = usable.groupBy(F.size("vector").alias("n")).count().collect()  # one length per model that made the vectors
+    met = spark.createDataFrame([], LINKS)
+    for size, count in lengths:
+        met = met.unionAll(links_of_length(usable.filter(F.size("vector") == size), size, count, cosine, recall))
+    met = met.checkpoint()
     counts = met.groupBy("id").agg(F.sum("links").alias("links"))
     groups = connected_components(met, "id", "low")
     component = F.coalesce("component", "id")
