@@ -8,6 +8,8 @@ good as its best label.  What follows a trusted label is then an identifier, als
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -35,20 +37,56 @@ LABEL = r"""^[A-Za-z]+ ?[:=#] ?["']?"""
 SEED = r"^(?:(?=[0-9a-f]*[0-9])(?=[0-9a-f]*[a-f])[0-9a-f]{16,}|AKIA[0-9A-Z]{16}|[^@]+@[^@]+\.[^@]+)$"
 #: The same in running text, without mail addresses, which have a rule.
 SECRET = r"(?<![A-Za-z0-9])(?:AKIA[0-9A-Z]{16}|(?=[a-f]*+[0-9])(?=[0-9]*+[a-f])[0-9a-f]{16,}+)(?![A-Za-z0-9])"
+#: Matches of a text whose places are summed up together.
+RUN = 64
 SPAN = "array<struct<kind:string,start:int,end:int>>"
 
 
+def bound(value: Column, use: Callable[[Column], Column]) -> Column:
+    """``use(value)`` with the value computed once, however often it is used."""
+    return F.get(F.transform(F.array(value), use), F.lit(0))
+
+
+def run_numbers(values: Column) -> Column:
+    """0, 1, ... for each run of ``RUN`` elements of an array; 0 for an empty one."""
+    return F.sequence(F.lit(0), F.floor(F.greatest(F.size(values) - 1, F.lit(0)) / RUN).cast("int"))
+
+
+def before_each(values: Column, combine: Callable[[Column, Column], Column]) -> Column:
+    """For each number of an array, the sum or maximum (``combine``) of those before it, and 0.
+
+    Appending to an array copies it, so results are gathered in runs of ``RUN`` numbers, and each run is then combined
+    with what came before it.
+    """
+
+    def gather(items: Column, amount: Callable[[Column], Column]) -> Column:
+        start = F.struct(F.lit(0).alias("at"), F.expr("cast(array() as array<int>)").alias("seen"))
+        step = lambda held, x: F.struct(combine(held["at"], amount(x)).alias("at"), F.array_append(held["seen"], held["at"]).alias("seen"))
+        return F.aggregate(items, start, step)
+
+    def joined(runs: Column) -> Column:
+        return F.flatten(F.zip_with(runs, gather(runs, lambda run: run["at"])["seen"], lambda run, at: F.transform(run["seen"], lambda x: combine(x, at))))
+
+    def whole(v: Column) -> Column:
+        return bound(F.transform(run_numbers(v), lambda c: gather(F.slice(v, c * RUN + 1, F.lit(RUN)), lambda x: x)), joined)
+
+    return bound(values, whole)
+
+
 def places(text: Column, pattern: str) -> Column:
     """All matches of a pattern, with the code points where they start and end: array of (value, start, end)."""
-    found = F.regexp_extract_all(text, F.lit(pattern), F.lit(0))
-    parts = F.zip_with(F.slice(F.split(text, pattern, -1), F.lit(1), F.size(found)), found, lambda gap, match: F.struct(F.length(gap).alias("gap"), match.alias("value")))
-    start = F.struct(F.lit(0).alias("at"), F.expr("cast(array() as array<struct<value:string,start:int,end:int>>)").alias("found"))
 
-    def step(held: Column, part: Column) -> Column:
-        begin, end = held["at"] + part["gap"], held["at"] + part["gap"] + F.length(part["value"])
-        return F.struct(end.alias("at"), F.array_append(held["found"], F.struct(part["value"].alias("value"), begin.alias("start"), end.alias("end"))).alias("found"))
+    def located(parts: Column) -> Column:
+        ends = before_each(F.transform(parts, lambda p: p["gap"] + F.length(p["value"])), lambda a, b: a + b)
+        return F.zip_with(parts, ends, lambda p, at: F.struct(
+            p["value"].alias("value"), (at + p["gap"]).alias("start"), (at + p["gap"] + F.length(p["value"])).alias("end")
+        ))
 
-    return F.aggregate(parts, start, step, lambda held: held["found"])
+    gaps = lambda found: F.slice(F.split(text, pattern, -1), F.lit(1), F.size(found))
+    parts = bound(F.regexp_extract_all(text, F.lit(pattern), F.lit(0)), lambda found: F.zip_with(
+        gaps(found), found, lambda gap, match: F.struct(F.length(gap).alias("gap"), match.alias("value"))
+    ))
+    return bound(parts, located)
 
 
 def luhn(digits: Column) -> Column:
@@ -86,22 +124,27 @@ def within(span: Column, others: str) -> Column:
     return F.exists(others, lambda o: (o["start"] <= span["start"]) & (o["end"] >= span["end"]))
 
 
-def trusted_labels(fields: DataFrame, rounds: int = 3, least: float = 0.6, support: int = 3) -> DataFrame:
+def trusted_labels(fields: DataFrame, least: float = 0.6, support: int = 3) -> DataFrame:
     """The labels whose values are identifiers, from rows (label, value).
 
     Seeds score 1 throughout.  In each round a label scores the mean of its distinct values, less for few values.
     Labels with ``support`` values and a score of ``least`` are trusted, and any other value has the score of its best
     trusted label, or 0.  So a label becomes trusted by seeds and by labels trusted before it, never by its own score,
-    not even by way of labels that share its values.
+    not even by way of labels that share its values.  Rounds go on until no more labels are trusted
+    and their scores, which only rise, have settled.
     """
     graph = fields.distinct().withColumn("seed", F.col("value").rlike(SEED).cast("double")).checkpoint()
     values = graph.withColumn("score", F.col("seed"))
     trusted = (F.col("n") >= support) & (F.col("trust") >= least)
-    for _ in range(rounds):
-        labels = values.groupBy("label").agg(F.count("*").alias("n"), (F.sum("score") / (F.count("*") + 1)).alias("trust"))
-        best = graph.join(labels.filter(trusted), "label").groupBy("value").agg(F.max("trust").alias("trust"))
+    before = -1, 0.0
+    while True:
+        labels = values.groupBy("label").agg(F.count("*").alias("n"), (F.sum("score") / (F.count("*") + 1)).alias("trust")).filter(trusted).checkpoint()
+        count, total = labels.agg(F.count("*"), F.coalesce(F.sum("trust"), F.lit(0.0))).first()
+        if count == before[0] and total - before[1] <= 0.001 * count:
+            return labels.select("label")
+        before = count, total
+        best = graph.join(labels, "label").groupBy("value").agg(F.max("trust").alias("trust"))
         values = graph.join(best, "value", "left").withColumn("score", F.greatest("seed", "trust"))
-    return labels.filter(trusted).select("label").checkpoint()
 
 
 def find_personal_data(documents: DataFrame, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
@@ -138,14 +181,23 @@ def find_personal_data(documents: DataFrame, id_column: str = "doc_id", text_col
 def mask(text: Column, spans: Column) -> Column:
     """The text with each span replaced by its kind in brackets; overlapping spans become one, of the first one's kind."""
     ordered = F.array_sort(F.transform(spans, lambda s: F.struct(s["start"].alias("start"), s["end"].alias("end"), s["kind"].alias("kind"))))
-    start = F.struct(F.lit(0).alias("at"), F.expr("cast(array() as array<string>)").alias("parts"))
-
-    def step(held: Column, s: Column) -> Column:
-        part = F.concat(F.substring(text, held["at"] + 1, s["start"] - held["at"]), F.lit("["), F.upper(s["kind"]), F.lit("]"))
-        longer = F.struct(F.greatest(held["at"], s["end"]).alias("at"), held["parts"].alias("parts"))
-        return F.when(s["start"] < held["at"], longer).otherwise(F.struct(s["end"].alias("at"), F.array_append(held["parts"], part).alias("parts")))
 
-    return F.aggregate(ordered, start, step, lambda held: F.concat(F.array_join(held["parts"], ""), F.substring(text, held["at"] + 1, F.length(text))))
+    def of_run(run: Column) -> Column:
+        """Some spans with the text before each, cut from the text once, since finding a place in it takes a search."""
+        first = F.coalesce(F.get(run, F.lit(0))["at"], F.lit(0))
+        cut = F.substring(text, first + 1, F.coalesce(F.get(run, F.size(run) - 1)["span"]["start"], F.lit(0)) - first)
+        return bound(cut, lambda near: F.array_join(F.transform(run, lambda x: F.concat(
+            F.substring(near, x["at"] - first + 1, x["span"]["start"] - x["at"]), F.lit("["), F.upper(x["span"]["kind"]), F.lit("]")
+        )), ""))
+
+    def masked(found: Column) -> Column:
+        ends = before_each(F.transform(found, lambda s: s["end"]), F.greatest)
+        apart = F.filter(F.zip_with(found, ends, lambda s, at: F.struct(s.alias("span"), at.alias("at"))), lambda x: x["span"]["start"] >= x["at"])
+        parts = bound(apart, lambda all_: F.transform(run_numbers(all_), lambda c: bound(F.slice(all_, c * RUN + 1, F.lit(RUN)), of_run)))
+        last = F.coalesce(F.array_max(F.transform(found, lambda s: s["end"])), F.lit(0))
+        return F.concat(F.array_join(parts, ""), F.substring(text, last + 1, F.length(text)))
+
+    return bound(ordered, masked)
 
 
 def spans_text(spans: Column) -> Column:
