@@ -90,8 +90,13 @@ def text_bytes(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
 
 
 def parts(batches: Iterator[pa.RecordBatch], column: str, most: int = 4 * CHUNK_BYTES) -> Iterator[pa.RecordBatch]:
-    """Cut batches into runs of rows whose texts hold at most ``most`` bytes; a longer text comes alone."""
+    """Cut batches into runs of rows whose texts hold at most ``most`` bytes; a longer text comes alone.
+
+    Memory that Arrow keeps for itself after a batch, 100 MB and more, is given back; idle workers would hold it.
+    """
+    pool = pa.default_memory_pool()
     for batch in batches:
+        pool.release_unused()
         if not batch.num_rows:
             continue
         _, offsets = text_bytes(batch.column(column))
@@ -100,6 +105,7 @@ def parts(batches: Iterator[pa.RecordBatch], column: str, most: int = 4 * CHUNK_
             end = max(at + 1, int(np.searchsorted(offsets, offsets[at] + most, "right")) - 1)
             yield batch.slice(at, end - at)
             at = end
+    pool.release_unused()
 
 
 def hash_words(column: pa.Array, values: np.ndarray = SPACED) -> Words:
