@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgerline.functions.stats import power_constant, t_test_p_value, z_test_p_value
@@ -125,14 +125,18 @@ def ttest_two_sample(summary: DataFrame, equal_var: bool = True, alpha: float =
     return rows.select("*", p.alias("p_value")).select("*", _reject_flag(F.col("p_value"), alpha).alias("reject"))
 
 
+def pooled_z(na: Column, nb: Column, xa: Column, xb: Column) -> Column:
+    """The z statistic of two proportions xa/na and xb/nb with pooled proportion; NULL where it is not defined."""
+    na, nb, xa, xb = (c.cast("double") for c in (na, nb, xa, xb))
+    p = F.try_divide(xa + xb, na + nb)
+    ok = (na > 0) & (nb > 0) & (p > 0) & (p < 1)
+    return F.when(ok, (xa / na - xb / nb) / F.sqrt(p * (F.lit(1.0) - p) * (F.lit(1.0) / na + F.lit(1.0) / nb)))
+
+
 def ztest_proportions(summary: DataFrame, alpha: float = ALPHA) -> DataFrame:
     """Two-proportion z-test of conversion, arm a against arm b, with pooled proportion."""
     arms = _arms(summary, ["users", "converted"])
-    na, nb = F.col("users_a").cast("double"), F.col("users_b").cast("double")
-    xa, xb = F.col("converted_a").cast("double"), F.col("converted_b").cast("double")
-    p = F.try_divide(xa + xb, na + nb)
-    ok = (na > 0) & (nb > 0) & (p > 0) & (p < 1)
-    z = F.when(ok, (xa / na - xb / nb) / F.sqrt(p * (F.lit(1.0) - p) * (F.lit(1.0) / na + F.lit(1.0) / nb)))
+    z = pooled_z(F.col("users_a"), F.col("users_b"), F.col("converted_a"), F.col("converted_b"))
     rows = arms.select(
         "exp_id",
         F.col("users_a").alias("n_a"),
@@ -220,3 +224,42 @@ def duration_days(total: Column, traffic: Column, month_days: int = 30) -> Colum
     """Days to collect ``total`` units from ``traffic`` per month, rounded half to even; NULL without traffic."""
     per_day = traffic.cast("double") / F.lit(float(month_days))
     return F.when((traffic > 0) & total.isNotNull(), F.rint(total.cast("double") / per_day)).cast("bigint")
+
+
+def daily_progress(events: DataFrame, mde: float = 0.03, alpha: float = ALPHA) -> DataFrame:
+    """Per experiment and calendar day, users and conversion test so far, and the verdict once the planned size is reached.
+
+    The plan is the group size that detects an absolute lift of ``mde``.  The verdict falls on the first day with that
+    many users in both arms and stays; a test stopped as soon as p is small would find too many effects.
+
+    Events are reduced to the days on which each user first appeared and first booked in either arm, so every later
+    step works on one row per experiment and day.  Repeated events change nothing.
+    """
+    rows = events.where(F.col("exp_id").isNotNull() & F.col("exp_arm").isin("a", "b"))
+    arm, booked = F.col("exp_arm"), F.col("event_type") == SUCCESS_EVENT
+    day = lambda when: F.min(F.when(when, F.col("event_date")))
+    users = rows.groupBy("exp_id", "user_id").agg(
+        F.min("event_date").alias("first"), F.max("event_date").alias("last"), day(arm == "a").alias("users_a"), day(arm == "b").alias("users_b"),
+        day((arm == "a") & booked).alias("converted_a"), day((arm == "b") & booked).alias("converted_b"),
+    )
+    spans = users.groupBy("exp_id").agg(F.min("first").alias("first"), F.max("last").alias("last"), F.max("users_a").alias("a"), F.max("users_b").alias("b"))
+    days = spans.where("a is not null and b is not null").select("exp_id", F.explode(F.sequence("first", "last")).alias("day"))
+    in_both = F.when(F.col("users_a").isNotNull() & F.col("users_b").isNotNull(), F.greatest("users_a", "users_b"))
+    counted = ["users_a", "users_b", "users_both", "converted_a", "converted_b"]
+    firsts = users.where("user_id is not null").withColumn("users_both", in_both)
+    firsts = firsts.select("exp_id", F.inline(F.array(*[F.struct(F.col(c).alias("day"), F.lit(c).alias("what")) for c in counted])))
+    new = firsts.where("day is not null").groupBy("exp_id", "day").agg(*[F.count_if(F.col("what") == c).alias(c) for c in counted])
+
+    of_test = Window.partitionBy("exp_id").orderBy("day")
+    so_far, whole = of_test.rowsBetween(Window.unboundedPreceding, Window.currentRow), Window.partitionBy("exp_id")
+    known = days.join(new, ["exp_id", "day"], "left")
+    rate = F.try_divide(F.sum("converted_a").over(whole).cast("double"), F.sum("users_a").over(whole).cast("double"))
+    known = known.select("exp_id", "day", rate.alias("p1"), *[F.coalesce(F.sum(c).over(so_far), F.lit(0)).alias(c) for c in counted])
+    known = sample_sizes(known, [mde], relative=False).withColumn("z", pooled_z(*map(F.col, ("users_a", "users_b", "converted_a", "converted_b"))))
+    reached = F.coalesce((F.col("users_a") >= F.col("n1")) & (F.col("users_b") >= F.col("n1")), F.lit(False))
+    known = known.select("*", z_test_p_value(F.col("z")).alias("p_value"), reached.alias("size_reached"))
+    verdict = F.when(F.col("size_reached"), F.struct(_reject_flag(F.col("p_value"), alpha).alias("reject")))
+    return known.select(
+        "exp_id", "day", "users_a", "users_b", "users_both", "z", "p_value", F.col("n1").alias("planned_size"), "size_reached",
+        F.first(verdict, ignorenulls=True).over(so_far)["reject"].alias("reject"),
+    )

@@ -309,3 +309,28 @@ def attach_forecast(report: DataFrame, forecast: DataFrame, budgets: DataFrame)
         "forecast_total",
         pct_of_budget(F.col("forecast_total"), F.col("budget")).alias("forecast_pct_of_budget"),
     )
+
+
+def budget_catch_up(settled: DataFrame, budgets: DataFrame, month_sizes: DataFrame, year: int, month: int, workdays: int | None) -> DataFrame:
+    """What each series with a budget must still earn per remaining workday, and whether it ever earned that much.
+
+    ``budgets`` holds the month's budget per series, ``month_sizes`` the workdays of every month, ``workdays`` those of
+    this one.  The finish of an earlier month is what came in on as many last workdays as are left now.
+    """
+    zero = F.lit(0).cast(MONEY)
+    latest = last_settled(settled.where(in_month(year, month) & F.col("cum_amount").isNotNull()))
+    left = F.greatest(F.lit(workdays) - F.coalesce("new_work_day_num", F.lit(0)), F.lit(0)).cast("int")
+    now = budgets.where("budget is not null").join(latest, SERIES, "left").select(
+        *SERIES, "budget", F.coalesce("cum_amount", zero).alias("earned"), left.alias("workdays_left")
+    )
+    earlier = settled.where((F.col("year") < year) | ((F.col("year") == year) & (F.col("month") < month)))
+    last_days = earlier.join(month_sizes.select("year", "month", "workdays"), ["year", "month"]).join(now.select(*SERIES, "workdays_left"), SERIES)
+    finishes = last_days.where("new_work_day_num > workdays - workdays_left").groupBy(*SERIES, "year", "month").agg(F.sum("amount").cast(MONEY).alias("finish"))
+    best = finishes.groupBy(*SERIES).agg(F.max(F.struct("finish", F.make_date("year", "month", F.lit(1)).alias("month"))).alias("best"))
+    gap = F.greatest(F.col("budget") - F.col("earned"), zero).cast(MONEY)
+    return now.withColumn("gap", gap).join(best, SERIES, "left").select(
+        *SERIES, "budget", "earned", "gap", "workdays_left",
+        F.when(F.col("workdays_left") > 0, F.col("gap").cast("double") / F.col("workdays_left")).alias("needed_per_workday"),
+        F.col("best.finish").alias("best_finish"), F.col("best.month").alias("best_finish_month"),
+        ((F.col("gap") == 0) | F.coalesce(F.col("best.finish") >= F.col("gap"), F.lit(False))).alias("reachable"),
+    )

@@ -102,3 +102,39 @@ def shortlist(requests: DataFrame, log: DataFrame, history: DataFrame, renewal_l
         "request_id", "crm_deal_id", F.coalesce("managers_left", F.array().cast("array<bigint>")).alias("managers_left"),
         F.coalesce("skipped_rules", F.array().cast("array<string>")).alias("skipped_rules"),
     )
+
+
+def unlisted_breaches(log: DataFrame, history: DataFrame, renewal_load: DataFrame, first_log: DataFrame, rules: Rules | None = None) -> DataFrame:
+    """Logged assignments that broke a load rule which the log does not list as skipped, as overlapping calls do.
+
+    Entries count in order of time, then entry id; repeated rows count once.  A deal's next entry of the day takes its
+    organizations from the manager it had before, so a manager's load after an entry is the sum of all such changes up
+    to it.  ``first_log`` holds each manager's first account log entry (manager_id, first_ts).
+    """
+    rules = rules or Rules()
+    entries = log.distinct().withColumns({"day": F.to_date("ts"), "added": _or_zero("orgs_in_deal")})
+    of_deal = Window.partitionBy("crm_deal_id", "day").orderBy("ts", "entry_id")
+    entries = entries.withColumns({"before": F.lag("manager_id").over(of_deal), "taken": F.lag("added").over(of_deal)})
+    steps = F.array(
+        F.struct(F.col("manager_id"), F.col("added").alias("change"), F.lit(True).alias("is_entry")),
+        F.struct(F.col("before").alias("manager_id"), (-F.col("taken")).alias("change"), F.lit(False).alias("is_entry")),
+    )
+    kept = ["entry_id", "crm_deal_id", "ts", "day", "start_date", "end_date", "unapplied_filters"]
+    changes = entries.select(*kept, F.inline(steps)).where("change is not null")
+    line = Window.partitionBy("day", "manager_id").orderBy("ts", "entry_id").rangeBetween(Window.unboundedPreceding, Window.currentRow)
+    rows = changes.withColumn("today_load", F.sum("change").over(line)).where("is_entry")
+    rows = as_of(rows, _holdings(history), ["manager_id"], "day", "valid_from", F.col("orgs"), "held")
+    rows = _month_load(_month_load(rows, renewal_load, "start_date", "start_month_orgs"), renewal_load, "end_date", "end_month_orgs")
+    rows = rows.join(first_log, "manager_id", "left").withColumns({
+        "start_month_load": F.col("today_load") + _or_zero("start_month_orgs"), "end_month_load": F.col("today_load") + _or_zero("end_month_orgs"),
+        "total_load": F.col("today_load") + _or_zero("held"),
+    })
+    passes = [
+        F.col("start_month_load") <= rules.start_month, F.col("end_month_load") <= rules.end_month, F.col("total_load") <= rules.total,
+        F.col("today_load") <= rules.today, F.coalesce(F.datediff("day", F.to_date("first_ts")) < rules.novice_days, F.lit(False)),
+    ]
+    failed = F.array_compact(F.array(*[F.when(~ok, F.lit(label)) for ok, label in zip(passes, rules.labels, strict=True)]))
+    listed = F.coalesce("unapplied_filters", F.array().cast("array<string>"))
+    return rows.withColumn("broken_rules", F.array_except(failed, listed)).where(F.size("broken_rules") > 0).select(
+        "entry_id", "crm_deal_id", "manager_id", "ts", "start_month_load", "end_month_load", "total_load", "today_load", "broken_rules"
+    )

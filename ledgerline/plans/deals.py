@@ -86,6 +86,12 @@ def manager_shortlist(spark: SparkSession, root: str) -> DataFrame:
     return W.shortlist(requests, log, history, renewal_load(spark, root), _first_log(_t(spark, root, "admin_log")))
 
 
+def assignment_audit(spark: SparkSession, root: str) -> DataFrame:
+    """Logged assignments that broke a load rule without naming it as skipped, with the manager's loads after each."""
+    log, history = _t(spark, root, "assignment_log"), _t(spark, root, "manager_orgs_history")
+    return W.unlisted_breaches(log, history, renewal_load(spark, root), _first_log(_t(spark, root, "admin_log")))
+
+
 def explode_list(spark: SparkSession, root: str) -> DataFrame:
     """One row per manager of each request; an empty list gives one row without a manager."""
     return D.manager_lists(_t(spark, root, "deal_requests"))

@@ -87,6 +87,11 @@ def experiment_readout(spark: SparkSession, root: str) -> DataFrame:
     ).withColumnRenamed("mean_value_a", "mean_a").withColumnRenamed("mean_value_b", "mean_b")
 
 
+def experiment_progress(spark: SparkSession, root: str) -> DataFrame:
+    """Per experiment and day, users and conversion test so far, with a verdict only from the planned size on."""
+    return X.daily_progress(read_table(prepare(spark), root, "stat_events"))
+
+
 def _baseline(spark: SparkSession, root: str) -> DataFrame:
     checkpoint_root(spark)
     summary = _summary(spark, root).checkpoint()

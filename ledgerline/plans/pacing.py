@@ -124,6 +124,14 @@ def budget_for_period(spark: SparkSession, root: str, as_of: str = DEFAULT_AS_OF
     return _when_working(budgets, period)
 
 
+def budget_catch_up(spark: SparkSession, root: str, as_of: str = DEFAULT_AS_OF) -> DataFrame:
+    """What each series must still earn per workday to meet the month's budget, and whether an earlier month's end brought that much."""
+    prepare(spark)
+    p = _or_placeholder(_period(spark, root, as_of))
+    sizes = _month_workdays(read_table(spark, root, "work_calendar"))
+    return P.budget_catch_up(P.settled_rows(_series(spark, root)), budget_for_period(spark, root, as_of), sizes, p.year, p.month, p.workdays)
+
+
 def pacing_report(spark: SparkSession, root: str, as_of: str = DEFAULT_AS_OF) -> DataFrame:
     """Per series and workday of the reporting month: current against best earlier year, and budget shares."""
     prepare(spark)

@@ -10,7 +10,7 @@ import datetime as dt
 from collections.abc import Sequence
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ledgerline.operators import reconcile as R
@@ -287,3 +287,43 @@ def view_drift_history(spark: SparkSession, root: str, as_of: str = DEFAULT_AS_O
     log = read_table(prepare(spark), root, "view_mismatch_log").where(F.col("run_ts") < now).distinct()
     run = hourly_mismatches(spark, root, as_of, days_back).select(F.lit(None).cast("bigint").alias("run_id"), now.alias("run_ts"), "*")
     return R.drift_history(log.unionByName(run), read_table(spark, root, "view_registry"))
+
+
+ARRIVALS = SCHEMAS["view_rows"] + ", arrival_day date"
+
+
+def add_arrivals(source: DataFrame, specs: list[R.ViewSpec], day: dt.date, store: str) -> None:
+    """Add to every checkable view the rows that it selects from the events that arrived on ``day``.
+
+    In the folder ``store`` the rows of each view and arrival day are a partition of their own.  A repeated run, after a
+    lost cluster for example, replaces them by the same rows, so it adds nothing.
+    """
+    start, end = (F.lit(str(d)).cast("timestamp_ntz") for d in (day, day + dt.timedelta(days=1)))
+    arrived = source.where((F.col("ingested_at") >= start) & (F.col("ingested_at") < end))
+    rows = R.expected_rows(arrived, specs).withColumn("arrival_day", F.lit(day))
+    rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("view_name", "arrival_day").parquet(store)
+
+
+def view_growth(held: DataFrame) -> DataFrame:
+    """Per view, arrival day and event date: rows added that day, and rows of that date held since."""
+    added = held.groupBy("view_name", "arrival_day", "event_date").agg(F.count(F.lit(1)).alias("added_rows"))
+    so_far = Window.partitionBy("view_name", "event_date").orderBy("arrival_day").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    return added.withColumn("held_rows", F.sum("added_rows").over(so_far))
+
+
+def incremental_view_refresh(spark: SparkSession, root: str, store: str | None = None) -> DataFrame:
+    """Keep the views current from newly arrived events alone, one run per arrival day; what each run added.
+
+    The views are in the folder ``store``.  Arrival days before its latest one are taken as done, so a later call adds
+    only what came since; the latest is taken again, as more may have arrived on it.  Without ``store`` the views start empty.
+    """
+    source, _, registry = _inputs(spark, root)
+    store = store or f"{run_dir(spark, 'reconcile')}/arrivals"
+    spark.createDataFrame([], ARRIVALS).write.mode("append").partitionBy("view_name", "arrival_day").parquet(store)
+    held = spark.read.schema(ARRIVALS).parquet(store)
+    done = held.agg(F.max("arrival_day")).first()[0]
+    arrival, specs = F.to_date("ingested_at"), R.view_specs(registry)
+    days = source.where(F.lit(done is None) | (arrival >= F.lit(done))).select(arrival.alias("day")).where("day is not null").distinct()
+    for row in days.orderBy("day").collect():  # one row per calendar day
+        add_arrivals(source, specs, row["day"], store)
+    return view_growth(spark.read.schema(ARRIVALS).parquet(store))
