@@ -25,8 +25,9 @@ SCHEMA = (
 NAMES = [column.split()[0] for column in SCHEMA.split(", ")]
 #: Tokens held back in a task before their sequences are filled; bounds its memory.
 BUFFER_TOKENS = 1 << 21
-#: Words whose ids a task remembers.
-KNOWN_WORDS = 800_000
+#: Words whose ids a process remembers, and marks for words met once; a word is remembered when it comes again.
+KNOWN_WORDS = 500_000
+MARKS = 1 << 22
 
 
 #: Printable stand-ins of byte-level encodings for the bytes of UTF-8 text: bytes without a visible character of
@@ -47,6 +48,7 @@ class WordEncoder(dict):
 
     def __init__(self, definition: str):
         super().__init__()
+        self.met = bytearray(MARKS)
         self.tokenizer = Tokenizer.from_str(definition)
         self.tokenizer.no_truncation()
         self.tokenizer.no_padding()
@@ -71,8 +73,10 @@ class WordEncoder(dict):
             ids = self.letters(core.lower()) + (self[end.encode()] if end else b"")
         else:
             ids = self.ids(text)
-        if len(self) < KNOWN_WORDS:
+        mark = hash(word) % MARKS
+        if self.met[mark] and len(self) < KNOWN_WORDS:
             self[word] = ids
+        self.met[mark] = 1
         return ids
 
     def encode(self, text: str) -> np.ndarray:
