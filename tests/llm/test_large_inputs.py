@@ -1,5 +1,7 @@
 """Cases that only large inputs have: many codes and matches, and mixes of very many words."""
 
+import contextlib
+import io
 import re
 
 import numpy as np
@@ -32,6 +34,15 @@ def test_blocks_of_very_large_mixes():
     assert (found >= 0).all() and (found < shards).all()
 
 
+def test_mix_draws_once_in_one_kind_of_python_worker(spark):
+    rows = spark.range(40).selectExpr("id as doc_id", "if(id % 4 = 0, null, string(id % 4)) as source", "id as n")
+    out = io.StringIO()
+    with contextlib.redirect_stdout(out):
+        mixing.write_order(mixing.mix(rows, "n")).explain()
+    assert out.getvalue().count("ArrowEvalPython") == 1
+    assert "ExistingRDD" not in out.getvalue()
+
+
 def test_many_places_in_one_text(spark):
     # Addresses made up for the test.
     text = "é " + " and ".join(f"{i % 250}.1.2.{i % 99}, user{i}@example.org" for i in range(1000))
