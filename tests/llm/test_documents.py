@@ -102,6 +102,27 @@ def test_repeated_passages(documents, monkeypatch, stretches):
         assert tuple(found[i])[1:] == (len(r), int(gone.sum()), spans, hashlib.sha256(kept).hexdigest())
 
 
+def test_passages_are_compared_to_the_byte():
+    """Texts with zero bytes, of the shortest length, and equal in one byte less than a passage."""
+    texts = [b"\0" * 900, b"\0" * 400, b"ab" * 300, b"a" * 401, b"b" + b"\0" * 399 + b"c" * 500, BASE.encode()[:399] + b"!" * 9, BASE.encode()[:407]]
+    place, owner, group = repeated_passages.repeats(texts)
+    passages = [texts[o][p : p + 400] for o, p in zip(owner, place, strict=True)]
+    assert sorted(zip(owner, place, strict=True)) == [(o, p) for o, t in enumerate(texts) for p in range(len(t) - 399)]
+    assert len(set(zip(passages, group, strict=True))) == len(set(passages)) == len(set(group))
+
+
+def test_repeated_passages_in_many_documents(spark, monkeypatch):
+    """Frequent stretches take another way through the joins; what is removed stays the same."""
+    shared = make_text(5, 120)
+    texts = [make_text(100 + i, 30 + i % 7) + shared + (make_text(200 + i, 40) if i % 3 else "") for i in range(60)] + [shared] * 20 + [make_text(6, 150)]
+    rows = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").repartition(4)
+    usual = by_id(repeated_passages.remove_repeats(rows))
+    monkeypatch.setattr(repeated_passages, "FREQUENT", 5)
+    assert by_id(repeated_passages.remove_repeats(rows)) == usual
+    size = len(shared.encode())
+    assert all(usual[i]["n_removed"] >= size for i in range(80)) and usual[80]["n_removed"] == 0
+
+
 def test_personal_data(spark):
     texts = ["write to a.b@c.de, or x@y@z.org", "1.2.3.4.5.6.7.8 and 999.1.1.1", "+1 (22) 333-4444 +1-2", "4111 1111 1111 1111", "é😀 a@b.co", "5" * 3000, None,
              "password=hunter2secret"] + [f"password={i:018x}a1" for i in range(9)]
